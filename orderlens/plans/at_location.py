@@ -9,7 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import behaviour, churn, freight, profiling, revenue, views
+from orderlens.operators import (
+    approx,
+    behaviour,
+    churn,
+    freight,
+    profiling,
+    quality,
+    reports,
+    revenue,
+    segmentation,
+    status,
+    views,
+)
 from orderlens.sources.tables import load_tables
 
 LOCATED = ("customer_state", "customer_city")
@@ -192,3 +204,100 @@ def freight_share_by_city_state(spark: SparkSession, location: str) -> DataFrame
 
 def low_revenue_high_freight(spark: SparkSession, location: str) -> DataFrame:
     return freight.low_revenue_high_freight(load_tables(spark, location))
+
+
+# Further reports
+def category_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    return reports.category_monthly_revenue(t, views.order_facts(t))
+
+
+def category_revenue_share(spark: SparkSession, location: str) -> DataFrame:
+    return reports.category_revenue_share(load_tables(spark, location))
+
+
+def city_revenue_freight_report(spark: SparkSession, location: str) -> DataFrame:
+    return reports.city_revenue_freight_report(_facts(spark, location, located=True))
+
+
+def top_categories_per_state(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    return reports.top_categories_per_state(t, views.order_facts(t, LOCATED))
+
+
+def monthly_order_status_mix(spark: SparkSession, location: str) -> DataFrame:
+    return reports.monthly_order_status_mix(load_tables(spark, location))
+
+
+def monthly_revenue_by_state(spark: SparkSession, location: str) -> DataFrame:
+    return reports.monthly_revenue_by_state(_facts(spark, location, located=True))
+
+
+def repeat_customer_share(spark: SparkSession, location: str) -> DataFrame:
+    return reports.repeat_customer_share(_facts(spark, location))
+
+
+def loss_making_order_share(spark: SparkSession, location: str) -> DataFrame:
+    return reports.loss_making_order_share(load_tables(spark, location))
+
+
+def customer_revenue_deciles(spark: SparkSession, location: str) -> DataFrame:
+    return segmentation.customer_revenue_deciles(_facts(spark, location))
+
+
+def cohort_retention_matrix(spark: SparkSession, location: str) -> DataFrame:
+    return segmentation.cohort_retention_matrix(_facts(spark, location))
+
+
+def customer_rfm_scores(spark: SparkSession, location: str) -> DataFrame:
+    return segmentation.customer_rfm_scores(_facts(spark, location))
+
+
+def customer_lifetime_summary(spark: SparkSession, location: str) -> DataFrame:
+    return segmentation.customer_lifetime_summary(_facts(spark, location))
+
+
+# Data quality and order status
+def customer_dimension(spark: SparkSession, location: str) -> DataFrame:
+    return quality.customer_dimension(load_tables(spark, location))
+
+
+def orphan_line_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    return quality.orphan_lines(load_tables(spark, location))
+
+
+def orders_without_items(spark: SparkSession, location: str) -> DataFrame:
+    return quality.orders_without_items(load_tables(spark, location))
+
+
+def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    return quality.payment_reconciliation(load_tables(spark, location))
+
+
+def data_quality_report(spark: SparkSession, location: str) -> DataFrame:
+    return quality.data_quality_report(load_tables(spark, location))
+
+
+def order_status_upsert(spark: SparkSession, location: str) -> DataFrame:
+    return status.order_status_upsert(load_tables(spark, location))
+
+
+def order_status_history(spark: SparkSession, location: str) -> DataFrame:
+    return status.order_status_history(load_tables(spark, location))
+
+
+# Approximate answers
+def approx_unique_customers(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_unique_customers(load_tables(spark, location))
+
+
+def approx_monthly_active_persons(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_monthly_active_persons(_facts(spark, location))
+
+
+def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_facts(spark, location))
+
+
+def approx_top_quintile_share(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_top_quintile_share(_facts(spark, location))
