@@ -1,35 +1,38 @@
 """Normalised city names for grouping.
 
 Spark has no Unicode normalisation function, so the accent folding runs as an
-Arrow-batched pandas UDF; each batch normalises only its distinct names.  The
-case folding and white-space handling stay Spark expressions.
+Arrow-batched pandas UDF; each batch folds only its distinct names.  The UDF
+body is built from local closures, so executors need nothing but pandas to
+run it.
 """
 
 from __future__ import annotations
 
-import re
-import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_SPACES = re.compile(r"\s+")
 
+def _make_folder() -> Callable[[str], str]:
+    import re
+    import unicodedata
 
-def fold_city(name: str) -> str:
-    """Canonical decomposition, combining marks removed, lower case, single spaces."""
-    decomposed = unicodedata.normalize("NFD", name)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return _SPACES.sub(" ", bare.lower()).strip()
+    spaces = re.compile(r"\s+")
 
+    def fold(name: str) -> str:
+        decomposed = unicodedata.normalize("NFD", name)
+        bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+        return spaces.sub(" ", bare.lower()).strip()
 
-@F.pandas_udf(StringType())
-def _fold_city_batch(names: pd.Series) -> pd.Series:
-    uniques = names.dropna().unique()
-    folded = {n: fold_city(n) for n in uniques}
-    return names.map(folded)
+    return fold
+
+
+# Canonical decomposition, combining marks removed, lower case, blanks
+# trimmed and inner runs of white space collapsed to one space.
+fold_city = _make_folder()
 
 
 def city_key(city: str | Column) -> Column:
@@ -37,5 +40,11 @@ def city_key(city: str | Column) -> Column:
 
     'São Bento ', 'SAO BENTO' and 'sao bento' share a key; NULL stays NULL.
     """
+    folder = _make_folder()
+
+    def fold_batch(names: pd.Series) -> pd.Series:
+        folded = {n: folder(n) for n in names.dropna().unique()}
+        return names.map(folded)
+
     col = F.col(city) if isinstance(city, str) else city
-    return _fold_city_batch(col)
+    return F.pandas_udf(fold_batch, StringType())(col)
