@@ -22,6 +22,8 @@ from orderlens.operators import (
     status,
     views,
 )
+from orderlens.plans import runs
+from orderlens.sources import conform
 from orderlens.sources.tables import load_tables
 
 LOCATED = ("customer_state", "customer_city")
@@ -301,3 +303,28 @@ def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFram
 
 def approx_top_quintile_share(spark: SparkSession, location: str) -> DataFrame:
     return approx.approx_top_quintile_share(_facts(spark, location))
+
+
+# Scripted runs and the conform job (they publish tables as a side effect)
+def data_understanding_run(spark: SparkSession, location: str) -> DataFrame:
+    return runs.data_understanding_run(spark, location)
+
+
+def revenue_diagnosis_run(spark: SparkSession, location: str) -> DataFrame:
+    return runs.revenue_diagnosis_run(spark, location)
+
+
+def customer_behaviour_run(spark: SparkSession, location: str) -> DataFrame:
+    return runs.customer_behaviour_run(spark, location)
+
+
+def churn_analysis_run(spark: SparkSession, location: str) -> DataFrame:
+    return runs.churn_analysis_run(spark, location)
+
+
+def cost_leakage_run(spark: SparkSession, location: str) -> DataFrame:
+    return runs.cost_leakage_run(spark, location)
+
+
+def load_order_tables(spark: SparkSession, location: str) -> DataFrame:
+    return conform.load_order_tables(spark, location)
