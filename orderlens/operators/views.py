@@ -64,6 +64,14 @@ def order_revenue(t: Tables) -> DataFrame:
     )
 
 
+def order_revenue_schema() -> str:
+    """Schema of the published fact table."""
+    return (
+        "customer_unique_id bigint, customer_id bigint, order_id bigint, order_purchase_timestamp timestamp_ntz, "
+        "total_freight double, total_price double, net_value double, order_value double"
+    )
+
+
 def customer_behaviour(facts: DataFrame) -> DataFrame:
     """Per person: delivered order count and first and last purchase."""
     return facts.groupBy(PERSON).agg(

@@ -25,6 +25,7 @@ from orderlens.operators import (
 from orderlens.plans import runs
 from orderlens.sources import conform
 from orderlens.sources.tables import load_tables
+from orderlens.streaming import jobs
 
 LOCATED = ("customer_state", "customer_city")
 
@@ -328,3 +329,16 @@ def cost_leakage_run(spark: SparkSession, location: str) -> DataFrame:
 
 def load_order_tables(spark: SparkSession, location: str) -> DataFrame:
     return conform.load_order_tables(spark, location)
+
+
+# Streaming jobs, run until caught up with the files in ``location``
+def streaming_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return jobs.streaming_monthly_revenue(spark, location)
+
+
+def streaming_order_status_latest(spark: SparkSession, location: str) -> DataFrame:
+    return jobs.streaming_order_status_latest(spark, location)
+
+
+def streaming_status_events_by_day(spark: SparkSession, location: str) -> DataFrame:
+    return jobs.streaming_status_events_by_day(spark, location)

@@ -1,0 +1,70 @@
+"""Per-batch landing folders: the durable record of what has been processed.
+
+Every batch of input rows is written once to
+``<root>/<table>/batch_id=<n>/attempt=<id>``.  A batch that already has a
+completed attempt (``_SUCCESS``) is not written again, so replaying a batch
+after a stop changes nothing, and the landed folders record exactly which
+input has been processed.  An attempt cut short by a lost driver holds no
+committed data files, so it is simply ignored; nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def batch_path(root: str, table: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{table}/batch_id={batch_id}"
+
+
+def is_landed(spark: SparkSession, root: str, table: str, batch_id: int) -> bool:
+    fs, pattern = _fs_path(spark, batch_path(root, table, batch_id) + "/attempt=*/_SUCCESS")
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
+def land(df: DataFrame, root: str, table: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write one batch of a table once; a completed earlier attempt wins."""
+    spark = df.sparkSession
+    if is_landed(spark, root, table, batch_id):
+        return
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(f"{batch_path(root, table, batch_id)}/attempt={uuid.uuid4().hex}")
+
+
+def read_landed(spark: SparkSession, root: str, table: str, schema: StructType) -> DataFrame:
+    """All landed batches of a table, with their ``batch_id``.
+
+    An empty frame before the first batch.  Columns a batch was partitioned
+    by come back from the folder names.
+    """
+    path = f"{root.rstrip('/')}/{table}"
+    with_batch = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    if not exists(spark, path):
+        return spark.createDataFrame([], with_batch)
+    df = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*/attempt=*")
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in with_batch.fields])
+
+
+def mark_done(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Record that a batch's derived tables are published."""
+    land(spark.createDataFrame([(batch_id,)], "batch_id bigint"), root, "_done", batch_id)
+
+
+def is_done(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return is_landed(spark, root, "_done", batch_id)
