@@ -14,6 +14,7 @@ from orderlens.operators import (
     behaviour,
     churn,
     freight,
+    models,
     profiling,
     quality,
     reports,
@@ -342,3 +343,16 @@ def streaming_order_status_latest(spark: SparkSession, location: str) -> DataFra
 
 def streaming_status_events_by_day(spark: SparkSession, location: str) -> DataFrame:
     return jobs.streaming_status_events_by_day(spark, location)
+
+
+# Learned analyses
+def churn_risk_scores(spark: SparkSession, location: str) -> DataFrame:
+    return models.churn_risk_scores(_facts(spark, location))
+
+
+def monthly_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return models.monthly_revenue_forecast(_facts(spark, location))
+
+
+def customer_segments(spark: SparkSession, location: str) -> DataFrame:
+    return models.customer_segments(_facts(spark, location))
