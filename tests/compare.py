@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 
 
@@ -10,6 +12,8 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
     for c in out.columns:
         if "datetime" in str(out[c].dtype):
             out[c] = pd.to_datetime(out[c]).astype("datetime64[us]").astype(str)
+        elif out[c].dtype == object and out[c].map(lambda v: isinstance(v, (dt.date, pd.Timestamp))).any():
+            out[c] = out[c].map(lambda v: None if v is None or v is pd.NaT else str(pd.Timestamp(v).date()))
     return out.sort_values(list(out.columns), na_position="first").reset_index(drop=True)
 
 

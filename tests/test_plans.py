@@ -13,10 +13,14 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+# Jobs that write tables, run streams or fit models when called are checked
+# in test_jobs; here every plain analysis is planned.
+JOBS = ("load_order_tables", "churn_risk_scores", "monthly_revenue_forecast", "customer_segments")
 ALL = [
     name for name in dir(at_location)
-    if not name.startswith("_") and callable(getattr(at_location, name)) and name not in ("load_tables",)
+    if not name.startswith("_") and callable(getattr(at_location, name))
     and getattr(getattr(at_location, name), "__module__", "") == at_location.__name__
+    and name not in JOBS and not name.endswith("_run") and not name.startswith("streaming_")
 ]
 
 
