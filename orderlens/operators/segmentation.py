@@ -60,9 +60,11 @@ def customer_rfm_scores(facts: DataFrame, buckets: int = 5) -> DataFrame:
     Each measure is ranked best first, ties by person, and cut into
     ``buckets`` near-equal consecutive groups; score = buckets + 1 - group.
     """
-    p = person_spend(facts).select(
+    spend = person_spend(facts)
+    reference = as_of(spend, "last_order")
+    p = spend.select(
         PERSON,
-        F.datediff(as_of(facts).cast("date"), F.col("last_order").cast("date")).cast("int").alias("recency_days"),
+        F.datediff(reference.cast("date"), F.col("last_order").cast("date")).cast("int").alias("recency_days"),
         F.col("orders").cast("long").alias("frequency"),
         F.col("spend").alias("monetary"),
     )
@@ -109,7 +111,7 @@ def customer_lifetime_summary(facts: DataFrame, days: int = 90, buckets: int = 5
         "first_order",
         "last_order",
         "avg_days_gap",
-        churn_label(F.col("last_order"), as_of(facts), days).alias("customer_type"),
+        churn_label(F.col("last_order"), as_of(ranked, "last_order"), days).alias("customer_type"),
         (F.col(POSITION) <= top_share_size(TOTAL, buckets)).alias("in_top_fifth"),
     )
 
