@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.llm import archive, mixing, pii, quality_lines, repeats, sharding, topk
+from orderlens.llm import archive, jaccard, mixing, packing, pii, quality_lines, repeats, sharding, topk
 from orderlens.llm.storage import read_table
 
 
@@ -41,3 +43,14 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that start anywhere else too."""
     return repeats.removal_report(read_table(spark, folder, "documents"))
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with a Jaccard similarity of at least 0.9 on three-word shingles."""
+    return jaccard.similarity_report(read_table(spark, folder, "documents"))
+
+
+def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces in sequences of 2048; TOKENIZER_DIR names the vocabulary's folder."""
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack_documents(read_table(spark, folder, "documents"), rank_file)

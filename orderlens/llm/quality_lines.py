@@ -160,7 +160,10 @@ def quality_report(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The kept documents with their failed lines removed, in the columns of ``docs``."""
-    assessed = assess(docs, rules).where("kept")
+    # The row number keeps Spark from moving the filter below the columns it is computed from,
+    # where it would compute all of them again for each use.
+    numbered = assess(docs, rules).withColumn("number", F.monotonically_increasing_id())
+    assessed = numbered.where(F.col("kept") & (F.col("number") >= 0))
     changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
     return assessed.select(
         *(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns)
