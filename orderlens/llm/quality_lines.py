@@ -21,15 +21,14 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\u000b\f\r"
 NOT_BLANK = "[^\\x20\\x09-\\x0D]"
 BLANK_RUN = "[\\x20\\x09-\\x0D]+"
-BLANK = "[\\x20\\x09-\\x0D]"
 SYMBOL = "[#*$%&|<>]"
 
 # Notices that belong to a site, not to its text.
 BOILERPLATE = (
-    "all rights reserved|copyright ©|copyright \\(c\\)|\\(c\\) copyright|privacy policy|cookie policy|terms of use"
+    "\\b(?:all rights reserved|copyright ©|copyright \\(c\\)|privacy policy|cookie policy|terms of use"
     "|terms of service|terms and conditions|use of cookies|uses cookies|accept cookies|enable javascript"
     "|licensed under|spdx-license-identifier|permission is hereby granted|powered by wordpress"
-    "|subscribe to our newsletter|sign up for our newsletter|click here to"
+    "|subscribe to our newsletter|sign up for our newsletter|click here to)"
 )
 WINDOW = 8
 SENTENCE_END = "[.!?…:;]['\"”’»)\\]]*$"
@@ -116,7 +115,7 @@ def assess(docs: DataFrame, rules: LineRules = LineRules(), text: str = "text")
         "words",
         "lines",
         F.size("words").cast("long").alias("n_words"),
-        (F.length("value") - F.regexp_count("value", F.lit(BLANK))).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("value", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.filter("lines", lambda line: _line_passes(line, rules)).alias("good"),
