@@ -16,42 +16,30 @@ def _c(x: str | Column) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def money(x: str | Column) -> Column:
-    """Sum-safe money column: ``decimal(18,2)``."""
-    return _c(x).cast("decimal(18,2)")
+def rounded_quotient(numerator: str | Column, denominator: str | Column, places: int) -> Column:
+    """``numerator / denominator`` rounded once, half away from zero; NULL on a zero or NULL base.
 
-
-def as_double(x: str | Column) -> Column:
-    return _c(x).cast("double")
+    Both sides have at most two decimals.  The division is one of whole numbers
+    with its remainder taken off first, so no intermediate digit is rounded.
+    """
+    num, den = _c(numerator).cast("decimal(38,2)"), _c(denominator).cast("decimal(38,2)")
+    base = F.nullif((F.abs(den) * 100).cast("decimal(26,0)"), F.lit(0))
+    doubled = (F.abs(num) * 100).cast("decimal(28,0)") * F.lit(2 * 10**places) + base
+    twice = (base * 2).cast("decimal(27,0)")
+    whole = ((doubled - doubled % twice) / twice).cast("double") / float(10**places)
+    return F.when((num < 0) != (den < 0), -whole).otherwise(whole)
 
 
 def percent(numerator: str | Column, denominator: str | Column, places: int = 2) -> Column:
-    """``numerator / denominator * 100`` rounded half away from zero.
-
-    NULL when the denominator is 0 or NULL.  The division runs on decimals
-    with at least eight fractional digits, so the rounding at ``places`` is
-    decided on the exact quotient.
-    """
-    num = _c(numerator).cast("decimal(38,2)") * F.lit(100)
-    den = F.nullif(_c(denominator).cast("decimal(38,2)"), F.lit(0))
-    return F.round(num / den, places).cast("double")
+    """``numerator / denominator * 100`` of two amounts, rounded once."""
+    return rounded_quotient(_c(numerator).cast("decimal(30,2)") * 100, denominator, places)
 
 
 def ratio(numerator: str | Column, denominator: str | Column, places: int) -> Column:
-    """``numerator / denominator`` of two counts, rounded half away from zero."""
-    num = _c(numerator).cast("decimal(20,0)")
-    den = F.nullif(_c(denominator).cast("decimal(20,0)"), F.lit(0))
-    return F.round(num / den, places).cast("double")
+    """``numerator / denominator`` of two counts, rounded once."""
+    return rounded_quotient(numerator, denominator, places)
 
 
 def count_percent(numerator: str | Column, denominator: str | Column, places: int = 2) -> Column:
-    """Percentage of two counts, rounded half away from zero; NULL on 0."""
-    num = _c(numerator).cast("decimal(20,0)") * F.lit(100)
-    den = F.nullif(_c(denominator).cast("decimal(20,0)"), F.lit(0))
-    return F.round(num / den, places).cast("double")
-
-
-def unrounded_ratio(numerator: str | Column, denominator: str | Column) -> Column:
-    """``numerator / denominator`` in double precision; NULL on a zero base."""
-    den = F.nullif(_c(denominator).cast("double"), F.lit(0.0))
-    return _c(numerator).cast("double") / den
+    """Percentage of two counts, rounded once; NULL on 0."""
+    return percent(numerator, denominator, places)

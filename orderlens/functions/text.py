@@ -20,6 +20,8 @@ def _make_folder() -> Callable[[str], str]:
     import re
     import unicodedata
 
+    # Canonical decomposition, combining marks removed, lower case, blanks
+    # trimmed and inner runs of white space collapsed to one space.
     spaces = re.compile(r"\s+")
 
     def fold(name: str) -> str:
@@ -30,11 +32,6 @@ def _make_folder() -> Callable[[str], str]:
     return fold
 
 
-# Canonical decomposition, combining marks removed, lower case, blanks
-# trimmed and inner runs of white space collapsed to one space.
-fold_city = _make_folder()
-
-
 def city_key(city: str | Column) -> Column:
     """Grouping key of a city name: ignores case, accents and surrounding blanks.
 
@@ -44,7 +41,7 @@ def city_key(city: str | Column) -> Column:
 
     def fold_batch(names: pd.Series) -> pd.Series:
         folded = {n: folder(n) for n in names.dropna().unique()}
-        return names.map(folded)
+        return pd.Series([folded.get(n) for n in names], dtype=object)
 
     col = F.col(city) if isinstance(city, str) else city
     return F.pandas_udf(fold_batch, StringType())(col)

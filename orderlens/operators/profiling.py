@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.money import rounded_quotient
 from orderlens.sources.tables import ANALYSED_TABLES, Tables
 
 
@@ -81,8 +82,9 @@ def avg_order_value(t: Tables) -> DataFrame:
     per_order = t.items("price", "freight_value").groupBy("order_id").agg(
         F.sum(F.col("price") + F.col("freight_value")).alias("order_total")
     )
-    exact = F.sum("order_total").cast("decimal(38,2)") / F.nullif(F.count("order_total"), F.lit(0))
-    return per_order.agg(F.round(exact, 2).cast("double").alias("avg_order_value"))
+    return per_order.agg(
+        rounded_quotient(F.sum("order_total"), F.count("order_total"), 2).alias("avg_order_value")
+    )
 
 
 def missing_product_category(t: Tables) -> DataFrame:

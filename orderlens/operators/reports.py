@@ -175,25 +175,6 @@ JOIN (SELECT DISTINCT product_id, product_category_name FROM products) p ON l.pr
 GROUP BY 1, 2
 """)
 
-CATEGORY_REVENUE_SHARE_SQL = """
-WITH l AS (SELECT DISTINCT order_id, order_item_id, product_id, price, freight_value FROM order_items),
-c AS (
-  SELECT p.product_category_name, SUM(l.price + l.freight_value) AS total_spent
-  FROM l JOIN (SELECT DISTINCT product_id, product_category_name FROM products) p ON l.product_id = p.product_id
-  GROUP BY 1
-), r AS (
-  SELECT product_category_name, total_spent, SUM(total_spent) OVER () AS total,
-         SUM(total_spent) OVER (ORDER BY total_spent DESC
-                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
-  FROM c
-)
-SELECT r.product_category_name, t.product_category_name_english, CAST(total_spent AS DOUBLE) AS total_spent,
-       CAST(total_spent AS DOUBLE) / CAST(total AS DOUBLE) * 100 AS revenue_share_pct,
-       CAST(running AS DOUBLE) / CAST(total AS DOUBLE) * 100 AS cumulative_share_pct,
-       running <= 0.80 * total AS in_pareto
-FROM r LEFT JOIN (SELECT DISTINCT * FROM category_translation) t
-  ON r.product_category_name = t.product_category_name
-"""
 
 _LOCATED = """
 , c AS (SELECT DISTINCT customer_id, customer_state, customer_city FROM customer_records)

@@ -12,8 +12,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from orderlens.operators import behaviour, churn, freight, profiling, revenue, views
+from orderlens.functions.money import count_percent, percent, rounded_quotient
+from orderlens.functions.text import city_key
+from orderlens.operators import behaviour, churn, freight, profiling, reports, revenue, views
 from orderlens.sources.tables import SCHEMAS, tables_from_frames
 
 C = {"c1": 1, "c1b": 2, "c2": 3, "c3": 4, "c4": 5, "c5": 6, "c6": 7}
@@ -65,6 +68,7 @@ def t(spark):
         "shop_orders": frame("shop_orders", orders),
         "order_items": frame("order_items", items),
         "order_payments": frame("order_payments", []),
+        "category_translation": frame("category_translation", [("tools", "tools"), ("toys", "toys")]),
     })
 
 
@@ -162,3 +166,27 @@ def test_freight(t, facts):
     assert city[0] == (None, 93.33) and city[-1] == ("gamma", None)
     assert sorted(city[1:4]) == [("alpha", 10.0), ("alpha", 23.33), ("beta", 20.0)]
     assert rows(freight.low_revenue_high_freight(t)) == [("bulky", 10.0, 140.0)]
+
+
+def test_category_revenue_share(t):
+    shares = reports.category_revenue_share(t).collect()
+    total = sum(r.total_spent for r in shares)
+    assert [r.revenue_share_pct for r in shares] == pytest.approx([100 * r.total_spent / total for r in shares])
+    assert [r.product_category_name for r in shares if r.in_pareto] == ["tools"]
+
+
+def test_city_keys_of_null_cities(spark):
+    """A batch that holds nothing but NULL, and the spellings of one city."""
+    nulls = spark.createDataFrame([(None,)] * 3, "city string").select(city_key("city"))
+    assert [r[0] for r in nulls.collect()] == [None] * 3
+    named = spark.createDataFrame([("São Bento ",), ("SAO BENTO",), ("sao bento",)], "city string")
+    assert len({r[0] for r in named.select(city_key("city")).collect()}) == 1
+
+
+def test_ratios_are_rounded_once(spark):
+    """Quotients just below a half go down, halves away from zero."""
+    row = spark.createDataFrame([("1234499999.60", "100000000.00"), ("-0.05", "10"), ("1", "0")], "a string, b string")
+    amounts = row.select(F.col("a").cast("decimal(18,2)").alias("a"), F.col("b").cast("decimal(18,2)").alias("b"))
+    assert [r[0] for r in amounts.select(rounded_quotient("a", "b", 2)).collect()] == [12.34, -0.01, None]
+    tiny = spark.sql("SELECT 12344999999 AS a, 100000000000 AS b")
+    assert tiny.select(percent("a", "b"), count_percent("a", "b")).collect() == [(12.34, 12.34)]
