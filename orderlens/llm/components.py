@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import materialize
+from orderlens.llm.storage import broadcast_if_small, materialize
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -13,29 +13,29 @@ def components(edges: DataFrame) -> DataFrame:
 
     Each round takes the least label among a node's neighbours and then the label
     of that label, so long chains need few rounds.  Labels are written to shared
-    storage after every round; only the number of changes comes to the driver.
+    storage after every round; only whether any changed comes to the driver.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = materialize(both.distinct(), "links")
     labels = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("label")).withColumnRenamed("a", "node")
     labels = materialize(labels, "labels")
     while True:
-        near = (
-            both.join(labels, both["b"] == labels["node"])
-            .groupBy("a")
-            .agg(F.min("label").alias("near"))
+        known = broadcast_if_small(labels.select(F.col("node").alias("root"), F.col("label").alias("root_label")))
+        sent = both.join(known, F.col("b") == F.col("root")).select(
+            F.col("a").alias("node"), F.col("root_label").alias("label"), F.lit(None).cast("long").alias("old")
         )
-        lowered = labels.join(near, labels["node"] == near["a"]).select(
-            "node", F.col("label").alias("old"), F.least("label", "near").alias("label")
+        lowered = (
+            labels.withColumn("old", F.col("label"))
+            .unionByName(sent)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
-        root = labels.select(F.col("node").alias("root"), F.col("label").alias("root_label"))
         jumped = materialize(
-            lowered.join(root, lowered["label"] == root["root"]).select(
+            lowered.join(known, F.col("label") == F.col("root")).select(
                 "node", "old", F.least("label", "root_label").alias("label")
             ),
             "labels",
         )
-        changed = jumped.where("old <> label").limit(1).count()
         labels = jumped.select("node", "label")
-        if not changed:
+        if not jumped.where("old <> label").limit(1).count():
             return labels.withColumnRenamed("label", "component")

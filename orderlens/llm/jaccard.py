@@ -209,26 +209,28 @@ def link_documents(docs: DataFrame, size: int, threshold: float) -> DataFrame:
     tried = materialize(members.select("a", "b").where("a <> b").distinct(), "jaccard-tried")
     links = materialize(_verified(tried, texts, size, threshold), "jaccard-links")
     found = components(links)
+    labels = broadcast_if_small(found.withColumnRenamed("node", "b"))
 
     # Classes that met under a key but are still apart have not all been compared.
-    labelled = members.join(found.withColumnRenamed("node", "b"), "b", "left").select(
+    labelled = members.join(labels, "b", "left").select(
         "key", "b", F.coalesce("component", "b").alias("component")
     )
     apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = materialize(labelled.join(apart.where("low <> high").select("key"), "key"), "jaccard-apart")
-    others = apart.select("key", F.col("b").alias("other"), F.col("component").alias("other_component"))
-    crossing = (
-        apart.join(others, "key")
-        .where("component < other_component")
-        .select(F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = materialize(_verified(crossing, texts, size, threshold), "jaccard-links")
-    if more.limit(1).count():
-        found = components(links.unionByName(more))
+    if apart.limit(1).count():
+        others = apart.select("key", F.col("b").alias("other"), F.col("component").alias("other_component"))
+        crossing = (
+            apart.join(others, "key")
+            .where("component < other_component")
+            .select(F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b"))
+            .distinct()
+            .join(tried, ["a", "b"], "left_anti")
+        )
+        more = materialize(_verified(crossing, texts, size, threshold), "jaccard-links")
+        if more.limit(1).count():
+            found = components(links.unionByName(more))
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_hash"))
-    return signed.join(found.withColumnRenamed("node", "set_hash"), "set_hash", "left").select(
+    return signed.join(broadcast_if_small(found.withColumnRenamed("node", "set_hash")), "set_hash", "left").select(
         "doc_id", "text_hash", "n_shingles", "set_hash", component.alias("component")
     )
 
