@@ -1,18 +1,17 @@
 """Exact Jaccard join of documents on word shingles, by prefixes in several global orders.
 
-Two sets with a similarity of at least t share, in any global order of the tokens,
-a token among the first few of each.  The more orders must agree, the fewer pairs
-pass.  To make that a plain equality join, every set is halved by the leading bits
-of its tokens' hashes until a block holds fewer tokens than 1 / (1 - t) (at most
-nine for 0.9).  If two sets are similar enough, so are their halves on at least one
-side, down to one block; and blocks that small are only similar if they are equal.
-The prefix of such a block is its first token in each order, so the first tokens of
-all orders together are one join key.
-
-Documents with equal sets are one class from the start.  The classes under a key
-are linked to one of them rather than to each other; pairs between classes that are
-still apart afterwards are compared too, so no link is lost.  Every candidate pair
-is verified on the words themselves.
+In any global order of the tokens, two sets with a similarity of at least t share a
+token among the first n - ceil(t * n) + 1 of each, n being its size.  All orders
+here put common tokens last, so that a passage in many documents does not make
+candidates of them, and differ among tokens that are about equally common.  How
+common a token is, is read from a histogram of fixed size over all documents.
+The prefixes of the first order are joined.  A pair must then share a token in the
+prefixes of every other order too before it is verified on the words themselves.
+
+Documents with equal sets are one class from the start.  The classes under a token
+are compared with one of them, another one each turn, rather than with each other.
+Pairs between classes that are still apart at the end are all compared, so no link
+is lost.
 
 Null and blank texts have no shingles and no links.  Ids may repeat or be null:
 a component's id is the smallest one of all its rows.
@@ -20,14 +19,15 @@ a component's id is the smallest one of all its rows.
 
 from __future__ import annotations
 
-import math
+import itertools
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -35,7 +35,10 @@ from orderlens.llm.bytehash import BASE, SYMBOLS, PrefixHashes, byte_chunks, scr
 from orderlens.llm.components import components
 from orderlens.llm.storage import broadcast_if_small, materialize
 
-ORDERS = 8
+ORDERS = 3
+# Tokens are counted in this many buckets; one is common if its bucket holds over COMMON times the mean.
+BUCKET_BITS = 20
+COMMON = 4
 WORD = re.compile("[^\x20\x09-\x0d]+")
 LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
@@ -80,34 +83,62 @@ def _shingles(docs: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarra
     return docs[new], hashes[new]
 
 
-def _block_keys(docs: np.ndarray, tokens: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of each document: the first token of each small block in every order."""
-    union = math.ceil(1 / (1 - threshold) - 1e-9)  # the least union that two different similar sets can have
-    split = math.ceil(threshold * union - 1e-9)  # and the least size of either
-    owners, keys = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.uint64)]
-    for level in range(64):
-        if not len(tokens):
-            break
-        prefix = tokens >> np.uint64(64 - level) if level else np.zeros_like(tokens)
-        starts = np.flatnonzero((np.diff(docs, prepend=-1) != 0) | (np.diff(prefix, prepend=prefix[:1]) != 0))
-        sizes = np.diff(starts, append=len(tokens))
-        small = (sizes < union) & (level > 0)
-        if small.any():
-            inside = np.repeat(small, sizes)
-            part, begins = tokens[inside], np.cumsum(sizes[small]) - sizes[small]
-            key = scramble(prefix[starts[small]] * np.uint64(64) + np.uint64(level)) + sizes[small].astype(np.uint64)
-            for order in range(1, ORDERS + 1):
-                ranked = scramble(part ^ np.uint64(order * 0x5851F42D4C957F2D % (1 << 64)))
-                key = scramble(key * np.uint64(BASE) + np.minimum.reduceat(ranked, begins))
-            owners.append(docs[starts[small]])
-            keys.append(key)
-        kept = np.repeat(sizes >= split, sizes)
-        docs, tokens = docs[kept], tokens[kept]
-    return np.concatenate(owners), np.concatenate(keys)
-
-
-def _signatures(size: int, threshold: float):
-    """Arrow function: doc_id, text_hash, set size, set hash and join keys of each text."""
+def _token_counts(size: int):
+    """Arrow function: how many shingles of a task's documents fall into each bucket."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+        for batch in batches:
+            for _, offsets, data in byte_chunks(batch.column("text")):
+                if len(data) and not BLANK[data].all():
+                    tokens = _shingles(*_words(data, offsets), size)[1]
+                    buckets, found = np.unique(tokens >> np.uint64(64 - BUCKET_BITS), return_counts=True)
+                    totals[buckets.astype(np.int64)] += found
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["bucket", "n"])
+
+    return count
+
+
+def _common_buckets(keyed: DataFrame, size: int) -> np.ndarray:
+    """Class of each bucket: 0, or for common ones how many times the mean it holds, as a power of two.
+
+    At most one bucket in COMMON can hold over COMMON times the mean, whatever the
+    data, which bounds the rows fetched.
+    """
+    counts = materialize(
+        keyed.select("text").mapInArrow(_token_counts(size), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")),
+        "jaccard-counts",
+    )
+    mean = (counts.agg(F.sum("n")).first()[0] or 0) / (1 << BUCKET_BITS)
+    common = counts.where(F.col("n") > COMMON * mean).toArrow()
+    classes = np.zeros(1 << BUCKET_BITS, dtype=np.uint8)
+    classes[common["bucket"].to_numpy()] = 1 + np.log2(common["n"].to_numpy() / max(mean, 1e-9)).astype(np.uint8)
+    return classes
+
+
+def _prefixes(
+    docs: np.ndarray, tokens: np.ndarray, classes: np.ndarray, order: int, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first tokens of each document in one of the global orders, as documents and tokens."""
+    common = classes[(tokens >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)].astype(np.uint64)
+    rank = (common << np.uint64(56)) | (scramble(tokens ^ np.uint64(order * BASE % (1 << 64))) >> np.uint64(8))
+    begins = np.flatnonzero(np.diff(docs, prepend=-1))
+    counts = np.diff(begins, append=len(docs))
+    by_rank = np.lexsort((rank, docs))
+    place = np.arange(len(docs)) - np.repeat(begins, counts)
+    first = place < np.repeat(counts + 1 + (-percent * counts) // 100, counts)
+    return docs[first], tokens[by_rank][first]
+
+
+def _lists(owner: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
+    """One list of values for each row; ``owner`` is sorted."""
+    offsets = np.searchsorted(owner, np.arange(rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
+
+
+def _signatures(size: int, percent: int, classes: Broadcast):
+    """Arrow function: doc_id, text_hash, set size, set hash and first-order prefix of each text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,19 +152,16 @@ def _signatures(size: int, threshold: float):
                 begins = np.flatnonzero(np.diff(docs, prepend=-1))
                 counts[first + docs[begins]] = np.diff(begins, append=len(docs))
                 sets[first + docs[begins]] = np.add.reduceat(scramble(tokens + np.uint64(BASE)), begins)
-                owner, key = _block_keys(docs, tokens, threshold)
+                owner, key = _prefixes(docs, tokens, classes.value, 0, percent)
                 owners.append(first + owner)
                 keys.append(key)
-            owner = np.concatenate(owners)
-            order = np.argsort(owner, kind="stable")
-            lists = np.searchsorted(owner[order], np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     batch.column("text_hash"),
                     pa.array(counts),
                     pa.array(scramble(sets + counts.astype(np.uint64)).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(lists), pa.array(np.concatenate(keys)[order].view(np.int64))),
+                    _lists(np.concatenate(owners), np.concatenate(keys), len(batch)),
                 ],
                 ["doc_id", "text_hash", "n_shingles", "set_hash", "keys"],
             )
@@ -141,15 +169,37 @@ def _signatures(size: int, threshold: float):
     return sign
 
 
+def _other_prefixes(size: int, percent: int, classes: Broadcast):
+    """Arrow function: set_hash, text and its prefix in each further order."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [([np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.uint64)]) for _ in range(1, ORDERS)]
+            for first, offsets, data in byte_chunks(batch.column("text")):
+                if not len(data) or BLANK[data].all():
+                    continue
+                docs, tokens = _shingles(*_words(data, offsets), size)
+                for order, (owners, keys) in enumerate(found, start=1):
+                    owner, key = _prefixes(docs, tokens, classes.value, order, percent)
+                    owners.append(first + owner)
+                    keys.append(key)
+            lists = [_lists(np.concatenate(owners), np.concatenate(keys), len(batch)) for owners, keys in found]
+            names = [f"order{order}" for order in range(1, ORDERS)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set_hash"), batch.column("text"), *lists], ["set_hash", "text", *names]
+            )
+
+    return add
+
+
 def shingle_set(text: str, size: int) -> frozenset[tuple[str, ...]]:
     """The distinct runs of ``size`` lower-cased words; a shorter text is one run."""
     words = WORD.findall(text.translate(LOWER))
     return frozenset(zip(*(words[i:] for i in range(size)), strict=False)) or frozenset([tuple(words)] if words else [])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose texts are at least ``threshold`` similar, on their words."""
-    percent = round(threshold * 100)
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that share prefix tokens in all orders and are similar enough on their words."""
 
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         known: dict[str, frozenset] = {}
@@ -162,10 +212,70 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -
             out.append(100 * both >= percent * (len(a) + len(b) - both))
         return pd.Series(out)
 
-    left = texts.select(F.col("set_hash").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("set_hash").alias("b"), F.col("text").alias("right"))
-    checked = pairs.join(left, "a").join(right, "b")
-    return checked.where(F.pandas_udf(similar, BooleanType())("left", "right")).select("a", "b")
+    sides = [texts.select(*(F.col(c).alias(f"{c}_{side}") for c in texts.columns)) for side in "ab"]
+    checked = pairs.join(sides[0], F.col("a") == F.col("set_hash_a")).join(sides[1], F.col("b") == F.col("set_hash_b"))
+    for order in range(1, ORDERS):
+        checked = checked.where(F.arrays_overlap(f"order{order}_a", f"order{order}_b"))
+    return checked.where(F.pandas_udf(similar, BooleanType())("text_a", "text_b")).select("a", "b")
+
+
+def _pair(left: str, right: str) -> list[Column]:
+    return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
+
+
+def _near_in_size(left: str, right: str, percent: int) -> Column:
+    return F.least(left, right) * 100 >= F.greatest(left, right) * percent
+
+
+def _linked_classes(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Components of the classes (key, set_hash, n): node, component.
+
+    Each turn compares the classes under a key with one of them.  Turns go on while
+    they find links and the pairs still apart outnumber the classes by far; then
+    all of those pairs are compared.
+    """
+    rows = members.count()
+    links = tried = None
+    labelled = members.withColumn("component", F.col("set_hash"))
+    for turn in itertools.count():
+        centre = F.min(F.struct(F.xxhash64("set_hash", F.lit(turn)), "set_hash", "n", "component")).alias("centre")
+        centres = labelled.groupBy("key").agg(centre)
+        pairs = (
+            labelled.join(centres, "key")
+            .where(F.col("component") != F.col("centre.component"))
+            .where(_near_in_size("n", "centre.n", percent))
+            .select(*_pair("set_hash", "centre.set_hash"))
+            .distinct()
+        )
+        pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti") if tried is not None else pairs, "jaccard-tried")
+        tried = tried.unionByName(pairs) if tried is not None else pairs
+        new = materialize(_verified(pairs, texts, size, percent), "jaccard-links")
+        links = links.unionByName(new) if links is not None else new
+        found = components(links)
+        labels = broadcast_if_small(found.withColumnRenamed("node", "set_hash"))
+        labelled = members.join(labels, "set_hash", "left").withColumn("component", F.coalesce("component", "set_hash"))
+        parts = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
+        keys = parts.groupBy("key").agg(
+            F.count(F.lit(1)).alias("parts"), (F.pow(F.sum("n"), F.lit(2)) - F.sum(F.col("n") * F.col("n"))).alias("pairs")
+        )
+        apart = materialize(keys.where("parts > 1"), "jaccard-apart")
+        left = apart.agg(F.sum("pairs")).first()[0] or 0
+        if left <= 8 * rows or not new.limit(1).count():
+            break
+    if not left:
+        return found
+    open_keys = materialize(labelled.join(apart.select("key"), "key"), "jaccard-open")
+    others = open_keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("set_hash", "n", "component")))
+    crossing = (
+        open_keys.join(others, "key")
+        .where("component < other_component")
+        .where(_near_in_size("n", "other_n", percent))
+        .select(*_pair("set_hash", "other_set_hash"))
+        .distinct()
+        .join(tried, ["a", "b"], "left_anti")
+    )
+    more = materialize(_verified(crossing, texts, size, percent), "jaccard-links")
+    return components(links.unionByName(more)) if more.limit(1).count() else found
 
 
 def text_key() -> tuple:
@@ -179,56 +289,35 @@ def link_documents(docs: DataFrame, size: int, threshold: float) -> DataFrame:
 
     ``component`` names the documents that links connect; it is null without shingles.
     """
+    percent = round(threshold * 100)
     keyed = docs.select("doc_id", *text_key())
+    classes = docs.sparkSession.sparkContext.broadcast(_common_buckets(keyed, size))
     signed = materialize(
         keyed.mapInArrow(
-            _signatures(size, threshold),
+            _signatures(size, percent, classes),
             "doc_id long, text_hash long, n_shingles long, set_hash long, keys array<long>",
         ),
         "jaccard-sets",
     )
-    each = signed.select("set_hash", F.explode("keys").alias("key"))
-    shared = (
-        each.groupBy("key").agg(F.min("set_hash").alias("a"), F.max("set_hash").alias("other")).where("a <> other")
-    )
-    members = materialize(
-        each.join(shared.select("key", "a"), "key").select("key", "a", F.col("set_hash").alias("b")).distinct(),
-        "jaccard-members",
-    )
-    candidates = materialize(members.select(F.col("b").alias("set_hash")).distinct(), "jaccard-candidates")
+    each = signed.select("set_hash", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
+    shared = each.groupBy("key").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
+    members = materialize(each.join(shared.where("low <> high").select("key"), "key").distinct(), "jaccard-members")
+    candidates = materialize(members.select("set_hash").distinct(), "jaccard-candidates")
     wanted = materialize(
         signed.join(broadcast_if_small(candidates), "set_hash", "left_semi")
         .groupBy("set_hash")
         .agg(F.min("text_hash").alias("text_hash")),
         "jaccard-wanted",
     )
+    texts = keyed.select("text_hash", "text").join(broadcast_if_small(wanted), "text_hash").dropDuplicates(["set_hash"])
+    orders = ", ".join(f"order{order} array<long>" for order in range(1, ORDERS))
     texts = materialize(
-        keyed.select("text_hash", "text").join(broadcast_if_small(wanted), "text_hash").dropDuplicates(["set_hash"]),
+        texts.select("set_hash", "text").mapInArrow(
+            _other_prefixes(size, percent, classes), f"set_hash long, text string, {orders}"
+        ),
         "jaccard-texts",
     )
-    tried = materialize(members.select("a", "b").where("a <> b").distinct(), "jaccard-tried")
-    links = materialize(_verified(tried, texts, size, threshold), "jaccard-links")
-    found = components(links)
-    labels = broadcast_if_small(found.withColumnRenamed("node", "b"))
-
-    # Classes that met under a key but are still apart have not all been compared.
-    labelled = members.join(labels, "b", "left").select(
-        "key", "b", F.coalesce("component", "b").alias("component")
-    )
-    apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = materialize(labelled.join(apart.where("low <> high").select("key"), "key"), "jaccard-apart")
-    if apart.limit(1).count():
-        others = apart.select("key", F.col("b").alias("other"), F.col("component").alias("other_component"))
-        crossing = (
-            apart.join(others, "key")
-            .where("component < other_component")
-            .select(F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b"))
-            .distinct()
-            .join(tried, ["a", "b"], "left_anti")
-        )
-        more = materialize(_verified(crossing, texts, size, threshold), "jaccard-links")
-        if more.limit(1).count():
-            found = components(links.unionByName(more))
+    found = _linked_classes(members, texts, size, percent)
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_hash"))
     return signed.join(broadcast_if_small(found.withColumnRenamed("node", "set_hash")), "set_hash", "left").select(
         "doc_id", "text_hash", "n_shingles", "set_hash", component.alias("component")
