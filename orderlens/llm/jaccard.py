@@ -223,27 +223,34 @@ def _pair(left: str, right: str) -> list[Column]:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
-def _near_in_size(left: str, right: str, percent: int) -> Column:
-    return F.least(left, right) * 100 >= F.greatest(left, right) * percent
+def _can_link(n: str, at: str, other_n: str, other_at: str, percent: int) -> Column:
+    """Whether two sets may be similar if the token at these places is the first they share.
+
+    Nothing before it is shared, so what follows bounds the intersection.  A similar
+    pair always passes at its first shared token, whatever its other tokens say.
+    """
+    most = F.least(F.col(n) - F.col(at), F.col(other_n) - F.col(other_at))
+    return most * (100 + percent) >= (F.col(n) + F.col(other_n)) * percent
 
 
 def _linked_classes(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Components of the classes (key, set_hash, n): node, component.
+    """Components of the classes (key, at, set_hash, n): node, component.
 
     Each turn compares the classes under a key with one of them.  Turns go on while
-    they find links and the pairs still apart outnumber the classes by far; then
-    all of those pairs are compared.
+    they halve the pairs that are still apart and those outnumber the classes by far;
+    then all of those pairs are compared.
     """
     rows = members.count()
     links = tried = None
+    before = float("inf")
     labelled = members.withColumn("component", F.col("set_hash"))
     for turn in itertools.count():
-        centre = F.min(F.struct(F.xxhash64("set_hash", F.lit(turn)), "set_hash", "n", "component")).alias("centre")
+        centre = F.min(F.struct(F.xxhash64("set_hash", F.lit(turn)), "set_hash", "n", "at", "component")).alias("centre")
         centres = labelled.groupBy("key").agg(centre)
         pairs = (
             labelled.join(centres, "key")
             .where(F.col("component") != F.col("centre.component"))
-            .where(_near_in_size("n", "centre.n", percent))
+            .where(_can_link("n", "at", "centre.n", "centre.at", percent))
             .select(*_pair("set_hash", "centre.set_hash"))
             .distinct()
         )
@@ -251,8 +258,7 @@ def _linked_classes(members: DataFrame, texts: DataFrame, size: int, percent: in
         tried = tried.unionByName(pairs) if tried is not None else pairs
         new = materialize(_verified(pairs, texts, size, percent), "jaccard-links")
         links = links.unionByName(new) if links is not None else new
-        found = components(links)
-        labels = broadcast_if_small(found.withColumnRenamed("node", "set_hash"))
+        labels = broadcast_if_small(components(links, rounds=1).withColumnRenamed("node", "set_hash"))
         labelled = members.join(labels, "set_hash", "left").withColumn("component", F.coalesce("component", "set_hash"))
         parts = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
         keys = parts.groupBy("key").agg(
@@ -260,22 +266,24 @@ def _linked_classes(members: DataFrame, texts: DataFrame, size: int, percent: in
         )
         apart = materialize(keys.where("parts > 1"), "jaccard-apart")
         left = apart.agg(F.sum("pairs")).first()[0] or 0
-        if left <= 8 * rows or not new.limit(1).count():
+        if left <= 8 * rows or 2 * left > before:
             break
+        before = left
     if not left:
-        return found
+        return components(links)
     open_keys = materialize(labelled.join(apart.select("key"), "key"), "jaccard-open")
-    others = open_keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("set_hash", "n", "component")))
+    others = open_keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("set_hash", "n", "at", "component")))
     crossing = (
         open_keys.join(others, "key")
         .where("component < other_component")
-        .where(_near_in_size("n", "other_n", percent))
+        .where(_can_link("n", "at", "other_n", "other_at", percent))
         .select(*_pair("set_hash", "other_set_hash"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
+    crossing = materialize(crossing, "jaccard-crossing")
     more = materialize(_verified(crossing, texts, size, percent), "jaccard-links")
-    return components(links.unionByName(more)) if more.limit(1).count() else found
+    return components(links.unionByName(more))
 
 
 def text_key() -> tuple:
@@ -299,7 +307,7 @@ def link_documents(docs: DataFrame, size: int, threshold: float) -> DataFrame:
         ),
         "jaccard-sets",
     )
-    each = signed.select("set_hash", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
+    each = signed.select("set_hash", F.col("n_shingles").alias("n"), F.posexplode("keys").alias("at", "key"))
     shared = each.groupBy("key").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
     members = materialize(each.join(shared.where("low <> high").select("key"), "key").distinct(), "jaccard-members")
     candidates = materialize(members.select("set_hash").distinct(), "jaccard-candidates")
