@@ -16,11 +16,9 @@ from orderlens.operators.revenue import person_spend
 from orderlens.operators.views import PERSON, TS
 from orderlens.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketch (2^14 registers).
-# Below about 40,000 distinct values per group the sketch counts linearly and
-# is far inside 2%; above, 2% is about 2.5 standard deviations.  Halving the
-# deviation quadruples the registers and the merge cost per group.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch: the promised 2% is
+# four standard deviations, so that every month of a long series keeps it.
+DISTINCT_RSD = 0.005
 # Accuracy of the quantile summary: rank error at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
 ORDER_VALUE_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)

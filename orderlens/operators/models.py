@@ -70,27 +70,24 @@ def churn_risk_scores(facts: DataFrame, days: int = 90) -> DataFrame:
 def monthly_revenue_forecast(facts: DataFrame, horizon: int = 3) -> DataFrame:
     """Delivered revenue forecast for the ``horizon`` months after the last one.
 
-    A linear trend in the month index plus a month-of-year effect (when the
-    series covers more than a year), fitted on the monthly series, which has
-    one row per month whatever the data size.
+    A linear trend in the month index plus a month-of-year effect, fitted with a
+    ridge penalty that also settles series too short to tell the two apart.  The
+    monthly series has one row per month whatever the data size.
     """
     m = monthly_totals(facts).select("month", F.col("monthly_spent").cast("double").alias("revenue"))
     first = m.agg(F.min("month")).scalar()
     last = m.agg(F.max("month")).scalar()
-    span = m.agg(F.count(F.lit(1))).first()[0]
-    seasonal = span > 12
 
     def design(df: DataFrame) -> DataFrame:
         t = (F.year("month") * 12 + F.month("month") - F.year(first) * 12 - F.month(first)).cast("double")
-        cols = [t.alias("t")]
-        if seasonal:
-            cols += [(F.month("month") == k).cast("double").alias(f"m{k}") for k in range(2, 13)]
-        return df.select("*", *cols)
+        return df.select(
+            "*", t.alias("t"), *[(F.month("month") == k).cast("double").alias(f"m{k}") for k in range(2, 13)]
+        )
 
-    inputs = ["t"] + ([f"m{k}" for k in range(2, 13)] if seasonal else [])
+    inputs = ["t"] + [f"m{k}" for k in range(2, 13)]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="revenue", regParam=0.0),
+        LinearRegression(featuresCol="features", labelCol="revenue", regParam=0.01),
     ]).fit(design(m))
     ahead = m.sparkSession.range(1, horizon + 1).select(F.add_months(last, F.col("id").cast("int")).alias("month"))
     out = model.transform(design(ahead))

@@ -1,9 +1,8 @@
 """The five analysis scripts as single runs that publish every result.
 
 ``data_understanding_run`` profiles the tables and publishes the three
-analytical views; the revenue, behaviour and churn runs read the published
-``order_revenue`` table when it exists (falling back to building it), and
-the cost leakage run reads the base tables.  Each returns one row per table
+analytical views; the other runs always start from the base tables of their own
+location, whatever other runs have published.  Each returns one row per table
 written with its row count.  Constants are parameters whose defaults are
 the analyses' standard values.
 """
@@ -31,13 +30,6 @@ def facts_from_published(published: DataFrame) -> DataFrame:
     )
 
 
-def current_facts(t: Tables, database: str) -> DataFrame:
-    published = read_published(t.spark, "order_revenue", database)
-    if published is None:
-        return views.order_facts(t)
-    return facts_from_published(published)
-
-
 def located(t: Tables, facts: DataFrame) -> DataFrame:
     where = t.customers("customer_state", "customer_city").select("customer_id", "customer_state", "customer_city")
     return facts.join(where, "customer_id")
@@ -76,7 +68,7 @@ def revenue_diagnosis_run(
 ) -> DataFrame:
     """Growth, order value, first vs repeat, top customers, concentration, location, Pareto."""
     t = load_tables(spark, location)
-    facts = current_facts(t, database)
+    facts = views.order_facts(t)
     results = {
         "revenue_growth": revenue.revenue_growth(facts),
         "monthly_aov": revenue.monthly_aov(facts),
@@ -92,7 +84,7 @@ def revenue_diagnosis_run(
 def customer_behaviour_run(spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Orders per customer, one-time customers, falling order values and order gaps."""
     t = load_tables(spark, location)
-    facts = current_facts(t, database)
+    facts = views.order_facts(t)
     results = {
         "orders_per_customer": behaviour.orders_per_customer(facts),
         "one_time_customers": behaviour.one_time_customers(facts),
@@ -117,7 +109,7 @@ def churn_analysis_run(
     as the ``as_of`` table property.
     """
     t = load_tables(spark, location)
-    facts = current_facts(t, database)
+    facts = views.order_facts(t)
     as_of_value = facts.agg(F.max(views.TS)).first()[0]
     props = {"as_of": str(as_of_value), "churn_days": str(days)}
     results = {

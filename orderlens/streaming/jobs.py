@@ -3,6 +3,7 @@
 The state of a job (streaming checkpoint, landed batches) lives below the
 session's checkpoint folder, in a subfolder named after the job and the
 source folder, so reruns over the same source resume where they stopped.
+The maintained table is named after both too: sources never share one.
 """
 
 from __future__ import annotations
@@ -17,24 +18,25 @@ from orderlens.streaming.monthly_revenue import MonthlyRevenueStream
 from orderlens.streaming.status import LatestStatusStream, StatusEventsByDayStream
 
 
-def state_dir(spark: SparkSession, job: str, source: str) -> str:
+def state_of(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
+    """State folder and table name of a job over one source."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark)}/{job}-{tag}"
+    return f"{checkpoint_dir(spark)}/{job}-{tag}", f"{job}_{tag}"
 
 
 def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    job = MonthlyRevenueStream(spark, state_dir(spark, "monthly_revenue", folder))
+    job = MonthlyRevenueStream(spark, *state_of(spark, "monthly_revenue", folder))
     job.run({t: folder for t in INPUTS})
     return job.result()
 
 
 def streaming_order_status_latest(spark: SparkSession, folder: str) -> DataFrame:
-    job = LatestStatusStream(spark, state_dir(spark, "order_status_latest", folder))
+    job = LatestStatusStream(spark, *state_of(spark, "order_status_latest", folder))
     job.run(folder)
     return job.result()
 
 
 def streaming_status_events_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    job = StatusEventsByDayStream(spark, state_dir(spark, "status_events_by_day", folder))
+    job = StatusEventsByDayStream(spark, *state_of(spark, "status_events_by_day", folder))
     job.run(folder)
     return job.result()

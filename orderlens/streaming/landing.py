@@ -28,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def batch_path(root: str, table: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{table}/batch_id={batch_id}"
 

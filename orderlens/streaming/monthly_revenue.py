@@ -19,7 +19,7 @@ from orderlens.operators import views
 from orderlens.plans.incremental import INPUTS, OrderRevenueRefresh
 from orderlens.plans.store import DEFAULT_DATABASE, publish, read_published
 from orderlens.sources.tables import SCHEMAS
-from orderlens.streaming.landing import exists
+from orderlens.streaming.landing import is_folder
 
 TAG = "_table"
 
@@ -28,14 +28,16 @@ def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trig
     """A table's Parquet files as a stream, in file arrival order.
 
     ``folder`` either has a ``<table>`` subfolder that new files are added
-    to, or holds the table as ``<table>.parquet`` beside other tables.
+    to, or holds the table as ``<table>.parquet``, a file or a folder of part
+    files, beside other tables.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     sub = f"{folder.rstrip('/')}/{table}"
-    if exists(spark, sub):
-        return reader.parquet(sub)
+    for parts in (sub, f"{sub}.parquet"):
+        if is_folder(spark, parts):
+            return reader.parquet(parts)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 

@@ -14,6 +14,7 @@ from orderlens.plans.incremental import OrderRevenueRefresh
 from orderlens.plans.runs import churn_analysis_run, data_understanding_run
 from orderlens.sources.conform import load_order_tables
 from orderlens.sources.tables import read_table
+from orderlens.streaming.jobs import streaming_order_status_latest
 from orderlens.streaming.monthly_revenue import MonthlyRevenueStream
 from orderlens.streaming.status import LatestStatusStream, StatusEventsByDayStream
 
@@ -119,3 +120,13 @@ def test_forecast_and_segments_cover_the_data(spark):
     segments = at_location.customer_segments(spark, location)
     assert segments.count() == at_location.customer_behaviour(spark, location).count()
     assert segments.select("segment").distinct().count() == 4
+
+
+def test_streams_keep_sources_apart_and_read_folder_tables(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = read_table(spark, data_dir("sf0.001"), "order_status_updates")
+    feed.repartition(2).write.parquet(f"{folder}/order_status_updates.parquet")
+    for location in (data_dir("odd"), folder):
+        orders = spark.read.parquet(f"{location}/order_status_updates.parquet").where("order_id is not null")
+        latest = streaming_order_status_latest(spark, location).where("order_id is not null")
+        assert latest.count() == orders.select("order_id").distinct().count() > 0
