@@ -5,6 +5,12 @@ numbers are always reported once their pattern and check hold.  Bank accounts
 (mod 97), national identity numbers and credentials are added when their score,
 moved by the words around them, reaches a threshold.
 
+A pattern takes in numbers and upper-case words that stand next to what it looks
+for.  If the whole then fails its check, every part of it that begins and ends with
+a number or word of its own and passes the check is personal data too.  Cards and
+phone numbers found that way are no base spans: they are reported and redacted, but
+not counted.
+
 Null text counts as empty and has no spans.  Positions are code points, the end
 is exclusive.
 """
@@ -18,7 +24,7 @@ from typing import NamedTuple
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StringType, StructType
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "national_id", "credential")
@@ -32,6 +38,8 @@ LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwx
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+DIGITS = re.compile("[0-9]+")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 ASSIGNED = re.compile(r"[=:]\s{0,3}[\"']?([^\s\"']{8,})")
@@ -57,6 +65,7 @@ class Span(NamedTuple):
     start: int
     end: int
     score: float
+    base: bool
 
 
 def luhn(digits: str) -> bool:
@@ -85,43 +94,94 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
-def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
-    """Confirmed matches of every kind, by kind and start."""
+def _card_parts(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Neighbouring numbers between two positions that together are a valid card."""
+    numbers = [m.span() for m in DIGITS.finditer(text, start, end)]
+    for i, (first, _) in enumerate(numbers):
+        digits = ""
+        for at, last in numbers[i : i + 19]:
+            if len(digits) + last - at > 19:
+                break
+            digits += text[at:last]
+            if len(digits) >= 16 and luhn(digits):
+                yield first, last
+
+
+def _phone_parts(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Beginnings of a match, up to the end of a number, that are as long as a phone number."""
+    count = 0
+    for m in DIGITS.finditer(text, start, end):
+        count += len(m[0])
+        if count > 15:
+            break
+        if count >= 8:
+            yield start, m.end()
+
+
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts: from each possible start the whole match, or else the beginnings of it that hold."""
+    done = 0
+    for first in IBAN_START.finditer(text):
+        m = IBAN.match(text, first.start()) if first.start() >= done else None
+        if not m:
+            continue
+        ends = [m.end()] if mod97(m[0]) else [m.start() + k.start() for k in re.finditer(" ", m[0])]
+        for end in ends:
+            if end == m.end() or end - m.start() >= 15 and IBAN.fullmatch(text, m.start(), end) and mod97(text[m.start() : end]):
+                yield m.start(), end
+                done = end
+
+
+def _proposed(text: str) -> Iterator[tuple[str, int, int, bool]]:
+    """Confirmed matches of every kind, by kind and start, and whether each is a base span."""
     for start, end in _emails(text):
-        yield "email", start, end
+        yield "email", start, end, True
     if DIGIT.search(text):
-        for m in IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
-                yield "ip", *m.span()
+        addresses = [
+            m.span()
+            for m in IP.finditer(text)
+            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))
+        ]
+        accounts = list(_accounts(text))
+        for start, end in addresses:
+            yield "ip", start, end, True
         for m in CARD.finditer(text):
             digits = re.sub("[^0-9]", "", m[0])
             if 16 <= len(digits) <= 19 and luhn(digits):
-                yield "card", *m.span()
+                yield "card", *m.span(), True
+            elif len(digits) > 16:
+                for start, end in _card_parts(text, *m.span()):
+                    if not any(a <= start and end <= b for a, b in accounts):
+                        yield "card", start, end, False
         for m in PHONE.finditer(text):
-            if 8 <= len(DIGIT.findall(m[0])) <= 15:
-                yield "phone", *m.span()
-        for m in IBAN.finditer(text):
-            if mod97(m[0]):
-                yield "iban", *m.span()
+            count = len(DIGIT.findall(m[0]))
+            if 8 <= count <= 15:
+                yield "phone", *m.span(), True
+            elif count > 15:
+                limit = min((a for a, _ in addresses if m.start() < a < m.end()), default=m.end())
+                for start, end in _phone_parts(text, m.start(), limit):
+                    yield "phone", start, end, False
+        for start, end in accounts:
+            yield "iban", start, end, False
         for m in NATIONAL_ID.finditer(text):
-            yield "national_id", *m.span()
+            yield "national_id", *m.span(), False
     found = {m.span() for m in ACCESS_KEY.finditer(text)}
     found |= {m.span(1) for m in ASSIGNED.finditer(text) if SUPPORT["credential"].search(text, max(0, m.start() - 20), m.start())}
     for start, end in sorted(found):
-        yield "credential", start, end
+        yield "credential", start, end, False
 
 
 def find_spans(text: str | None) -> list[Span]:
     """All personal data in a text, in the order of ``KINDS`` and position."""
     spans = []
-    for kind, start, end in _proposed(text or ""):
+    for kind, start, end, base in _proposed(text or ""):
         around = text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT]
         score = PRIOR[kind] + 0.3 * bool(SUPPORT[kind].search(around)) - 0.3 * bool(DOUBT.search(around))
         if kind == "credential" and text.startswith("AKIA", start):
             score += 0.4
         score = round(min(1.0, max(0.0, score)), 2)
         if kind in BASE_KINDS or score >= THRESHOLD:
-            spans.append(Span(kind, start, end, score))
+            spans.append(Span(kind, start, end, score, base))
     return spans
 
 
@@ -139,7 +199,12 @@ def redact(text: str | None) -> str | None:
 
 
 SPAN_TYPE = (
-    StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType()).add("score", DoubleType())
+    StructType()
+    .add("kind", StringType())
+    .add("start", IntegerType())
+    .add("end", IntegerType())
+    .add("score", DoubleType())
+    .add("base", BooleanType())
 )
 
 
@@ -160,11 +225,11 @@ def _joined(spans: Column) -> Column:
 
 
 def pii_report(docs: DataFrame) -> DataFrame:
-    """Per document: counts of the four base kinds, a digest of their spans, and all spans as text."""
+    """Per document: counts of the base spans of each kind, a digest of them, and all spans as text."""
     found = docs.select("doc_id", personal_spans(F.coalesce("text", F.lit(""))).alias("found"))
-    base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
+    base = F.filter("found", lambda s: s["base"])
     counts = [
-        F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        F.size(F.filter("found", lambda s: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
         for kind in BASE_KINDS
     ]
     return found.select(

@@ -109,6 +109,26 @@ def test_personal_data():
     assert pii.find_spans("a" * 200_000 + "1" * 200_000 + "@") == []
 
 
+def test_personal_data_next_to_other_numbers(spark):
+    """All of these addresses and numbers are made up."""
+    cards = "4111111111111111 5500005555555559"
+    phone, account = "+1 (826) 555-4081", "DE89370400440532013000"
+    for text, redacted, counted in (
+        (f"a {cards} b", "a <card> <card> b", (0, 0, 0, 0)),
+        ("a 12 4111 1111 1111 1111 b", "a 12 <card> b", (0, 0, 0, 0)),
+        (f"a {phone} 190.137.223.204 b", "a <phone> <ip> b", (0, 1, 0, 0)),
+        (f"a {phone} 20240115 b", "a <phone> 20240115 b", (0, 0, 0, 0)),
+        (f"a {account} EUR 250 b", "a <iban> EUR 250 b", (0, 0, 0, 0)),
+        (f"a AB12 {account} b", "a AB12 <iban> b", (0, 0, 0, 0)),
+        ("a DE89 3704 0044 0532 0130 00 EUR 250 b", "a <iban> EUR 250 b", (0, 0, 0, 0)),
+    ):
+        assert pii.redact(text) == redacted
+        row = pii.pii_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+        assert tuple(row)[1:5] == counted
+        base = [f"{s.kind}:{s.start}:{s.end}" for s in pii.find_spans(text) if s.base]
+        assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+
+
 def test_mix(docs):
     found = mixing.mix_report(docs).collect()
     total, target = sum(r["size"] for r in found), {r.source: r.target for r in found}
