@@ -57,7 +57,10 @@ SUPPORT = {
     "credential": r"passw|\bpwd|token|secret|api.?key",
 }
 SUPPORT = {kind: re.compile(words, re.IGNORECASE) for kind, words in SUPPORT.items()}
-DOUBT = re.compile(r"version|isbn|order n|invoice n|example only", re.IGNORECASE)
+# Phrases that name the number right behind them as something else.
+DOUBT = re.compile(
+    r"\b(?:version|isbn|(?:order|invoice)\x20(?:no|nr|num|number)|example only)\b[\s.:=#\"'(]*\Z", re.IGNORECASE
+)
 
 
 class Span(NamedTuple):
@@ -176,7 +179,9 @@ def find_spans(text: str | None) -> list[Span]:
     spans = []
     for kind, start, end, base in _proposed(text or ""):
         around = text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT]
-        score = PRIOR[kind] + 0.3 * bool(SUPPORT[kind].search(around)) - 0.3 * bool(DOUBT.search(around))
+        supported = bool(SUPPORT[kind].search(around))
+        doubted = not (kind == "credential" and supported) and DOUBT.search(text[max(0, start - CONTEXT) : start])
+        score = PRIOR[kind] + 0.3 * supported - 0.3 * bool(doubted)
         if kind == "credential" and text.startswith("AKIA", start):
             score += 0.4
         score = round(min(1.0, max(0.0, score)), 2)

@@ -129,6 +129,18 @@ def test_personal_data_next_to_other_numbers(spark):
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
 
 
+def test_doubt_concerns_the_next_number_only():
+    """The passwords and numbers are made up."""
+    for text, redacted in (
+        ("version = 2\npassword = hunter2hunter2", "version = 2\npassword = <credential>"),
+        ("in order not to lose it, token: abcdef123456", "in order not to lose it, token: <credential>"),
+        ("token for order no: abcdef123456", "token for order no: <credential>"),
+        ("version 2 of the form has the ssn 078-05-1120", "version 2 of the form has the ssn <national_id>"),
+        ("tax on order no. 078-05-1120", "tax on order no. 078-05-1120"),
+    ):
+        assert pii.redact(text) == redacted
+
+
 def test_mix(docs):
     found = mixing.mix_report(docs).collect()
     total, target = sum(r["size"] for r in found), {r.source: r.target for r in found}
