@@ -2,8 +2,9 @@
 
 Every line is judged on its own by three rules: punctuation (it ends like a
 sentence and is not full of symbols), navigation (it is not a row of menu
-entries) and boilerplate (it holds no legal, cookie or script notice).  A
-document stays if it passes the document limits and its surviving lines still
+entries) and boilerplate (it holds no legal, cookie or script notice).  A long
+line is a paragraph: it may break off if there are sentences in it, and may hold
+a notice that is not most of it.  A document stays if it passes the document limits and its surviving lines still
 hold enough of its text.  All of it is built-in Spark functions on one row, so
 nothing is shuffled.
 
@@ -32,6 +33,7 @@ BOILERPLATE = (
 )
 WINDOW = 8
 SENTENCE_END = "[.!?…:;]['\"”’»)\\]]*$"
+SENTENCE_BREAK = "[.!?…]['\"”’»)\\]]*[\\x20\\x09-\\x0D]+"
 
 
 @dataclass(frozen=True)
@@ -43,15 +45,23 @@ class LineRules:
     max_symbol_percent: int = 10
     max_separators: int = 2
     max_lost_percent: int = 50
+    min_long_line: int = 150
+    max_sentence: int = 500
 
 
 def _line_passes(line: Column, rules: LineRules) -> Column:
     trimmed = F.btrim(line, F.lit(BLANKS))
-    punctuated = F.right(trimmed, F.lit(4)).rlike(SENTENCE_END) & (
-        F.regexp_count(trimmed, F.lit("[#*$%&|<>!]")) * 100 <= F.length(trimmed) * rules.max_symbol_percent
+    length = F.length(trimmed)
+    long = length >= rules.min_long_line
+    broken_off = long & (F.regexp_count(trimmed, F.lit(SENTENCE_BREAK)) * rules.max_sentence >= length)
+    punctuated = (F.right(trimmed, F.lit(4)).rlike(SENTENCE_END) | broken_off) & (
+        F.regexp_count(trimmed, F.lit("[#*$%&|<>!]")) * 100 <= length * rules.max_symbol_percent
     )
     menu = F.regexp_count(trimmed, F.lit("[|›»•]")) > rules.max_separators
-    return punctuated & ~menu & ~F.lower(trimmed).rlike(BOILERPLATE)
+    lower = F.lower(trimmed)
+    notices = F.filter(F.split(lower, SENTENCE_BREAK), lambda sentence: sentence.rlike(BOILERPLATE))
+    notice = lower.rlike(BOILERPLATE) & (~long | (F.length(F.array_join(notices, "")) * 2 > length))
+    return punctuated & ~menu & ~notice
 
 
 def _with_next(table: DataFrame, step: int) -> DataFrame:

@@ -53,6 +53,28 @@ def test_quality_counts(docs):
     assert found[6].kept and not any(found[i].kept for i in (0, 1, 37, 38, 39))
 
 
+def test_long_lines_are_judged_by_most_of_their_text(spark):
+    """The texts are invented."""
+    prose = (
+        "The old mill stood at the river for two hundred years. Nobody in the village knew who had built it. "
+        "Last spring a storm took its roof, and the wheel came loose! Now the council wants to restore it"
+    )
+    notice = (
+        "We use cookies to show you the pages you like, and by reading on you agree to our privacy policy and our "
+        "terms of use in all their parts, for this and for every later visit to any of our pages and shops."
+    )
+    texts = {
+        prose: True,
+        prose + ". Its privacy policy is a locked door.": True,
+        notice: False,
+        prose.replace(". ", " ").replace("! ", " "): False,
+        "The mill is open on Sundays and on all holidays of the year for guests. All rights reserved.": False,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.lines_failed == 0 for r in quality_lines.quality_report(docs).collect()}
+    assert [kept[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_cleaned_documents_keep_their_columns(docs):
     cleaned = quality_lines.clean_documents(docs)
     assert cleaned.columns == docs.columns
