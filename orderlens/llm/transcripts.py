@@ -14,6 +14,7 @@ and extra columns are no matter.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -37,13 +38,13 @@ SYMBOLS = len(KINDS) * 2 * 3 * 2
 _SPEAKER = {role: re.compile(words, re.IGNORECASE) for role, words in SPEAKERS.items()}
 
 
-def marker(line: str) -> tuple[str, int]:
-    """Kind of speaker marker at the start of a line, and where it ends."""
+def marker(line: str) -> tuple[str, int, str]:
+    """Kind of speaker marker at the start of a line, where it ends, and the name in it."""
     found = MARKER.match(line)
     if not found:
-        return "none", 0
+        return "none", 0, ""
     name = found[1].strip()
-    return next((role for role, words in _SPEAKER.items() if words.fullmatch(name)), "name"), found.end()
+    return next((role for role, words in _SPEAKER.items() if words.fullmatch(name)), "name"), found.end(), name
 
 
 def observe(lines: Sequence[str]) -> np.ndarray:
@@ -108,6 +109,22 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 TURN = StructType().add("turn", IntegerType()).add("role", StringType()).add("text", StringType())
 
 
+def _without_markers(firsts: Sequence[str]) -> list[str]:
+    """The first lines of all turns without their speakers.
+
+    Any opening such as "Warning:" looks like a name.  Names are taken for speakers
+    only if they recur and together begin a third of the turns.
+    """
+    markers = [marker(line) for line in firsts]
+    times = Counter(name for kind, _, name in markers if kind == "name")
+    recurring = {name for name, n in times.items() if n > 1}
+    named = 3 * sum(times[name] for name in recurring) >= len(firsts)
+    return [
+        line[end:] if kind in SPEAKERS or (kind == "name" and named and name in recurring) else line
+        for line, (kind, end, name) in zip(firsts, markers, strict=True)
+    ]
+
+
 def parse(transcript: str | None, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[dict]:
     """The turns of one transcript, without speaker markers."""
     if not transcript:
@@ -115,10 +132,14 @@ def parse(transcript: str | None, model: tuple[np.ndarray, np.ndarray, np.ndarra
     lines, turns = transcript.split("\n"), []
     for line, state in zip(lines, viterbi(observe(lines), *model), strict=True):
         if state % 2 or not turns:
-            turns.append((ROLES[state // 2], [line[marker(line)[1] :]]))
+            turns.append((ROLES[state // 2], [line]))
         else:
             turns[-1][1].append(line)
-    return [{"turn": i, "role": role, "text": "\n".join(own).strip()} for i, (role, own) in enumerate(turns)]
+    firsts = _without_markers([own[0] for _, own in turns])
+    return [
+        {"turn": i, "role": role, "text": "\n".join([first, *own[1:]]).strip()}
+        for i, (first, (role, own)) in enumerate(zip(firsts, turns, strict=True))
+    ]
 
 
 def recover_turns(transcripts: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:

@@ -200,3 +200,16 @@ def test_transcripts(spark):
     assert [t["role"] for t in turns] == ["user", "assistant"] * 2
     assert turns[1]["text"] == "It works like this.\nSecond line."
     assert transcripts.parse(None, model) == []
+
+
+def test_turns_keep_openings_that_are_no_speakers(spark):
+    """The chats are invented."""
+    chat = "User: can I mix them?\nWarning: do not mix.\nUser: and now?\nYes - that works."
+    named = "Ann: can I mix them?\nBo: No, never.\nAnn: and now?\nBo: Note: it works."
+    rows = [(chat, [3, 5, 3, 5]), (named, [3, 5, 3, 5])] * 20
+    model = transcripts.fit(spark.createDataFrame(rows, "transcript string, states array<int>"))
+    texts = [[t["text"] for t in transcripts.parse(x, model)] for x in (chat, named)]
+    assert texts == [
+        ["can I mix them?", "Warning: do not mix.", "and now?", "Yes - that works."],
+        ["can I mix them?", "No, never.", "and now?", "Note: it works."],
+    ]
