@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.llm import archive, jaccard, mixing, packing, pii, quality_lines, repeats, sharding, topk
+from orderlens.llm import (
+    archive,
+    jaccard,
+    mixing,
+    packing,
+    pieces,
+    pii,
+    quality_lines,
+    repeats,
+    resampling,
+    sharding,
+    topk,
+)
 from orderlens.llm.storage import read_table
 
 
@@ -54,3 +66,14 @@ def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces in sequences of 2048; TOKENIZER_DIR names the vocabulary's folder."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_documents(read_table(spark, folder, "documents"), rank_file)
+
+
+def draw_target_like(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of all documents, drawn by how much their words resemble the benchmark texts."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as piece ids and back; TOKENIZER_DIR names the vocabulary's folder."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.round_trip_report(read_table(spark, folder, "documents"), model_file)
