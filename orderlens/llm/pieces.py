@@ -12,23 +12,25 @@ Null and empty texts have no ids and decode to the empty text.
 from __future__ import annotations
 
 import functools
-import re
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from sentencepiece import SentencePieceProcessor
 
+from orderlens.llm.bytehash import byte_chunks
+from orderlens.llm.bytewords import span_places
+
 MARKER = "▁"
-# A run of markers with what follows it; only the last one of a text may stand alone.
-MARKED_WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
-# Longer words are seldom met again and are not kept; the table starts anew at this many words.
-LONGEST_KEPT = 40
-MOST_KEPT = 200_000
+BLANK = 0x20
+# The table starts anew once it holds this many words.
+MOST_KEPT = 400_000
 
 
 @functools.lru_cache(maxsize=1)
@@ -37,7 +39,7 @@ def processor(model: bytes) -> SentencePieceProcessor:
 
 
 class WordTable:
-    """The ids of every distinct marked word met so far."""
+    """The ids of every distinct marked word met so far; words are kept without their first marker."""
 
     def __init__(self, model: SentencePieceProcessor):
         pieces = map(model.id_to_piece, range(model.get_piece_size()))
@@ -46,26 +48,50 @@ class WordTable:
         if [model.id_to_piece(i) for i in model.encode("a b")] != [f"{MARKER}a", f"{MARKER}b"]:
             raise ValueError("the model does not put a marker before every word")
         self.model = model
-        self.known: dict[str, np.ndarray] = {}
-
-    def _segment(self, words: list[str]) -> list[np.ndarray]:
-        """The library adds the first marker by itself; a marker alone is a piece as it is."""
-        found = self.model.encode([word[1:] for word in words], num_threads=1)
-        alone = [self.model.piece_to_id(MARKER)]
-        return [np.array(ids if word != MARKER else alone, dtype=np.int32) for word, ids in zip(words, found, strict=True)]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, as the model itself gives them for the whole text."""
-        marked = [MARKED_WORD.findall(MARKER + text.replace(" ", MARKER)) if text else [] for text in texts]
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew with the marker alone, which the library never segments by itself."""
+        self.known = {"": 0}
+        self.ids = np.array([self.model.piece_to_id(MARKER)], dtype=np.int32)
+        self.borders = np.array([0, 1])
+
+    def _learn(self, words: list[str]) -> None:
+        """Segment new words; the library puts the first marker back by itself."""
+        found = self.model.encode(words, num_threads=1)
+        ends = np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+        ids = np.fromiter(itertools.chain.from_iterable(found), dtype=np.int32, count=ends[-1])
+        self.known.update(zip(words, itertools.count(len(self.known))))
+        self.borders = np.append(self.borders, ends + len(self.ids))
+        self.ids = np.append(self.ids, ids)
+
+    def encode(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a chunk of texts, as the model gives them for whole texts, and the texts' borders among them.
+
+        The texts are UTF-8 bytes with blanks for markers.
+        """
         if len(self.known) > MOST_KEPT:
-            self.known.clear()
-        new = list({word for words in marked for word in words if word not in self.known})
-        once = dict(zip(new, self._segment(new), strict=True))
-        none = [np.empty(0, dtype=np.int32)]
-        known = self.known
-        out = [np.concatenate([known[w] if w in known else once[w] for w in words] or none) for words in marked]
-        known.update((word, ids) for word, ids in once.items() if len(word) <= LONGEST_KEPT)
-        return out
+            self.forget()
+        # A word starts behind the first blank of each run of blanks; further ones belong to it.
+        border = data == BLANK
+        border[1:] &= data[:-1] != BLANK
+        full = offsets[:-1][np.diff(offsets) > 0]
+        border[full] = False
+        behind = np.flatnonzero(border)
+        starts = np.sort(np.concatenate([full, behind + 1], dtype=np.int64), kind="stable")
+        # A text's last blank starts an empty word just before the next text.
+        shift = np.searchsorted(behind, starts)
+        words = pa.LargeStringArray.from_buffers(
+            len(starts), pa.py_buffer(np.append(starts - shift, len(data) - len(behind))), pa.py_buffer(data[~border])
+        ).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [word for word in distinct if word not in self.known]:
+            self._learn(new)
+        rows = np.fromiter(map(self.known.__getitem__, distinct), dtype=np.int64, count=len(distinct))[words.indices]
+        begins, ends = self.borders[rows], self.borders[rows + 1]
+        before = np.append(0, np.cumsum(ends - begins))
+        counts = np.searchsorted(behind, offsets) + np.searchsorted(full, offsets)
+        return self.ids[span_places(begins, ends)], before[counts]
 
 
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
@@ -76,13 +102,12 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(processor(model.value))
         for batch in batches:
-            # A few texts at a time, so that long ones do not stand in memory together.
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                ids = table.encode([text or "" for text in part.column("text").to_pylist()])
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
+            texts = pc.replace_substring(batch.column("text"), MARKER, " ")
+            for first, offsets, data in byte_chunks(texts):
+                ids, borders = table.encode(offsets, data)
+                lists = pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(ids))
+                part = batch.column("doc_id").slice(first, len(lists))
+                yield pa.RecordBatch.from_arrays([part, lists], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(segment, "doc_id long, ids array<int>")
 

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -38,7 +39,9 @@ def test_a_full_table_starts_anew(model_file, monkeypatch):
     monkeypatch.setattr(pieces, "MOST_KEPT", 3)
     table = pieces.WordTable(pieces.processor(open(model_file, "rb").read()))
     for text in ("one two three four five", "five four  six", "one " * 9):
-        assert table.encode([text])[0].tolist() == table.model.encode(text)
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        ids, borders = table.encode(np.array([0, 0, len(data), len(data)]), data)
+        assert ids.tolist() == table.model.encode(text) and borders.tolist() == [0, 0, len(ids), len(ids)]
 
 
 def test_empty_table(spark, model_file):
