@@ -16,12 +16,10 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 from sentencepiece import SentencePieceProcessor
 
 from orderlens.llm.bytehash import byte_chunks
@@ -94,43 +92,39 @@ class WordTable:
         return self.ids[span_places(begins, ends)], before[counts]
 
 
-def encode(docs: DataFrame, model_file: str) -> DataFrame:
-    """doc_id and ids, the piece ids of the whole text without begin or end marks."""
+def encode(docs: DataFrame, model_file: str, decode: bool = False) -> DataFrame:
+    """doc_id and ids, the piece ids of the whole text without begin or end marks.
+
+    With ``decode`` also ``decoded``, the text that the library makes of these ids.
+    """
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(processor(model.value))
+        library = processor(model.value)
+        table = WordTable(library)
         for batch in batches:
             texts = pc.replace_substring(batch.column("text"), MARKER, " ")
             for first, offsets, data in byte_chunks(texts):
                 ids, borders = table.encode(offsets, data)
-                lists = pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(ids))
-                part = batch.column("doc_id").slice(first, len(lists))
-                yield pa.RecordBatch.from_arrays([part, lists], ["doc_id", "ids"])
-
-    return docs.select("doc_id", "text").mapInArrow(segment, "doc_id long, ids array<int>")
-
-
-def decoded(spark_context, model_file: str, ids: str) -> Column:
-    """The text that the piece ids of a column stand for."""
-    with open(model_file, "rb") as file:
-        model = spark_context.broadcast(file.read())
-
-    def decode(rows: pd.Series) -> pd.Series:
-        library = processor(model.value)
-        return pd.Series([library.decode(row.tolist()) if len(row) else "" for row in rows], dtype=object)
+                columns = {
+                    "doc_id": batch.column("doc_id").slice(first, len(borders) - 1),
+                    "ids": pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(ids)),
+                }
+                if decode:
+                    rows = (ids[start:end].tolist() for start, end in zip(borders, borders[1:]))
+                    columns["decoded"] = pa.array([library.decode(row) if row else "" for row in rows], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return F.pandas_udf(decode, StringType())(ids)
+    schema = "doc_id long, ids array<int>" + ", decoded string" * decode
+    return docs.select("doc_id", "text").mapInArrow(segment, schema)
 
 
 def round_trip_report(docs: DataFrame, model_file: str) -> DataFrame:
     """Per document: doc_id, n_tokens, and digests of the ids and of the text decoded from them."""
-    encoded = encode(docs, model_file)
-    text = decoded(docs.sparkSession.sparkContext, model_file, "ids")
-    return encoded.select(
+    return encode(docs, model_file, decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(text, 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

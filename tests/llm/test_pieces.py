@@ -27,12 +27,11 @@ def test_equals_the_library(spark, model_file):
     texts = made_up_texts()
     library = SentencePieceProcessor(model_file=model_file)
     docs = spark.createDataFrame([(i, t, "extra") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
-    encoded = pieces.encode(docs, model_file)
-    found = encoded.withColumn("again", pieces.decoded(spark.sparkContext, model_file, "ids")).collect()
+    found = pieces.encode(docs, model_file, decode=True).collect()
     assert len(found) == len(texts)
     for row in found:
         ids = library.encode(texts[row.doc_id] or "")
-        assert row.ids == ids and row.again == (library.decode(ids) if ids else "")
+        assert row.ids == ids and row.decoded == (library.decode(ids) if ids else "")
 
 
 def test_a_full_table_starts_anew(model_file, monkeypatch):
