@@ -1,12 +1,14 @@
 """Exact Jaccard join of documents on word shingles, by prefixes in several global orders.
 
 In any global order of the tokens, two sets with a similarity of at least t share a
-token among the first n - ceil(t * n) + 1 of each, n being its size.  All orders
-here put common tokens last, so that a passage in many documents does not make
-candidates of them, and differ among tokens that are about equally common.  How
-common a token is, is read from a histogram of fixed size over all documents.
-The prefixes of the first order are joined.  A pair must then share a token in the
-prefixes of every other order too before it is verified on the words themselves.
+token among the first n - ceil(t * n) + 1 of each, n being its size.  The first
+order puts rare tokens first and common ones last, so that neither usual phrases nor
+a passage in many documents make candidates of them.  How common a token is, is read
+from histograms of fixed size over all documents: of the tokens, and of their words.
+The prefixes of this order are joined.  The other orders are as good as random.  A
+pair must share tokens in the prefixes of each of them too: what two prefixes share,
+and how much lies behind them, bounds the intersection.  Only pairs that pass in all
+orders are joined with their texts and verified on the words themselves.
 
 Documents with equal sets are one class from the start.  The classes under a token
 are compared with one of them, another one each turn, rather than with each other.
@@ -19,7 +21,7 @@ a component's id is the smallest one of all its rows.
 
 from __future__ import annotations
 
-import itertools
+import functools
 import re
 from collections.abc import Iterator
 
@@ -36,9 +38,13 @@ from orderlens.llm.components import components
 from orderlens.llm.storage import broadcast_if_small, materialize
 
 ORDERS = 3
-# Tokens are counted in this many buckets; one is common if its bucket holds over COMMON times the mean.
+# Tokens and words are counted in 2**BUCKET_BITS buckets each; a token is common if its bucket
+# holds over COMMON times the mean.
 BUCKET_BITS = 20
 COMMON = 4
+# Keys shared by more documents than this take part in the turns before the last comparison.
+CROWDED = 8
+TURNS = 2
 WORD = re.compile("[^\x20\x09-\x0d]+")
 LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
@@ -61,17 +67,31 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.searchsorted(offsets, starts, side="right") - 1, PrefixHashes(data, FOLDED).of(starts, ends)
 
 
-def _shingles(docs: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles as sorted hashes per document; a shorter text is one shingle."""
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64)
+
+
+def _shingles(
+    docs: np.ndarray, words: np.ndarray, size: int, levels: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles as sorted hashes per document; a shorter text is one shingle.
+
+    ``levels`` says how common the words of each bucket are, as a logarithm.  The sum
+    over a shingle's words becomes the upper byte of its hash.
+    """
     begins = np.flatnonzero(np.diff(docs, prepend=-1))
     counts = np.diff(begins, append=len(docs))
     hashes = np.zeros(len(words), dtype=np.uint64)
+    common = np.zeros(len(words), dtype=np.uint64)
+    of_word = levels[_bucket(words)].astype(np.uint64) if levels is not None else common
     for ahead in range(size):
         # Past the end of a text there is no word to add, which only short texts keep.
         there = np.zeros(len(words), dtype=np.uint64)
         same = docs[ahead:] == docs[: max(len(docs) - ahead, 0)]
         there[: len(same)][same] = words[ahead:][same]
         hashes = scramble(hashes * np.uint64(BASE) + there + np.uint64(1))
+        common[: len(same)][same] += of_word[ahead:][same]
+    hashes = (np.minimum(common, np.uint64(255)) << np.uint64(56)) | (hashes & np.uint64((1 << 56) - 1))
     place = np.arange(len(docs)) - np.repeat(begins, counts)
     whole = place < np.repeat(np.maximum(counts - size + 1, 1), counts)
     docs, hashes = docs[whole], hashes[whole]
@@ -83,52 +103,61 @@ def _shingles(docs: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarra
     return docs[new], hashes[new]
 
 
-def _token_counts(size: int):
-    """Arrow function: how many shingles of a task's documents fall into each bucket."""
+def _counts(size: int):
+    """Arrow function: how many words and shingles of a task's documents fall into each bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+        totals = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
         for batch in batches:
             for _, offsets, data in byte_chunks(batch.column("text")):
                 if len(data) and not BLANK[data].all():
-                    tokens = _shingles(*_words(data, offsets), size)[1]
-                    buckets, found = np.unique(tokens >> np.uint64(64 - BUCKET_BITS), return_counts=True)
-                    totals[buckets.astype(np.int64)] += found
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["bucket", "n"])
+                    docs, words = _words(data, offsets)
+                    for total, hashes in zip(totals, (words, _shingles(docs, words, size)[1]), strict=True):
+                        total += np.bincount(_bucket(hashes), minlength=len(total))
+        for kind, total in enumerate(totals):
+            used = np.flatnonzero(total)
+            kinds = np.full(len(used), kind, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(used), pa.array(total[used])], ["kind", "bucket", "n"])
 
     return count
 
 
-def _common_buckets(keyed: DataFrame, size: int) -> np.ndarray:
-    """Class of each bucket: 0, or for common ones how many times the mean it holds, as a power of two.
+def _commonness(keyed: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Level of each word bucket and class of each shingle bucket.
 
+    A word's level is the logarithm of its bucket's count.  A shingle's class is 0,
+    or for common ones how many times the mean their bucket holds, as a power of two.
     At most one bucket in COMMON can hold over COMMON times the mean, whatever the
-    data, which bounds the rows fetched.
+    data; with one row per word bucket, that bounds the rows fetched.
     """
-    counts = materialize(
-        keyed.select("text").mapInArrow(_token_counts(size), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")),
-        "jaccard-counts",
-    )
-    mean = (counts.agg(F.sum("n")).first()[0] or 0) / (1 << BUCKET_BITS)
-    common = counts.where(F.col("n") > COMMON * mean).toArrow()
-    classes = np.zeros(1 << BUCKET_BITS, dtype=np.uint8)
-    classes[common["bucket"].to_numpy()] = 1 + np.log2(common["n"].to_numpy() / max(mean, 1e-9)).astype(np.uint8)
-    return classes
+    counted = keyed.select("text").mapInArrow(_counts(size), "kind int, bucket long, n long")
+    counts = materialize(counted.groupBy("kind", "bucket").agg(F.sum("n").alias("n")), "jaccard-counts")
+    words, shingles = counts.where("kind = 0"), counts.where("kind = 1")
+    mean = max((shingles.agg(F.sum("n")).first()[0] or 0) / (1 << BUCKET_BITS), 1e-9)
+    found = []
+    for table, unit in ((words, 1), (shingles.where(F.col("n") > COMMON * mean), mean)):
+        rows = table.toArrow()
+        level = np.zeros(1 << BUCKET_BITS, dtype=np.uint8)
+        level[rows["bucket"].to_numpy()] = 1 + np.log2(rows["n"].to_numpy() / unit).astype(np.uint8)
+        found.append(level)
+    return found[0], found[1]
 
 
 def _prefixes(
     docs: np.ndarray, tokens: np.ndarray, classes: np.ndarray, order: int, percent: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first tokens of each document in one of the global orders, as documents and tokens."""
-    common = classes[(tokens >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)].astype(np.uint64)
-    rank = (common << np.uint64(56)) | (scramble(tokens ^ np.uint64(order * BASE % (1 << 64))) >> np.uint64(8))
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first tokens of each document in one of the global orders: documents, tokens and their ranks."""
+    if order:
+        rank = scramble(tokens ^ np.uint64(order * BASE % (1 << 64))) >> np.uint64(1)
+    else:
+        # The upper byte of a token tells how common its words are.
+        rank = (classes[_bucket(tokens)].astype(np.uint64) << np.uint64(57)) | (tokens >> np.uint64(7))
     begins = np.flatnonzero(np.diff(docs, prepend=-1))
     counts = np.diff(begins, append=len(docs))
     by_rank = np.lexsort((rank, docs))
     place = np.arange(len(docs)) - np.repeat(begins, counts)
     first = place < np.repeat(counts + 1 + (-percent * counts) // 100, counts)
-    return docs[first], tokens[by_rank][first]
+    return docs[first], tokens[by_rank][first], rank[by_rank][first]
 
 
 def _lists(owner: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
@@ -137,10 +166,11 @@ def _lists(owner: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _signatures(size: int, percent: int, classes: Broadcast):
+def _signatures(size: int, percent: int, common: Broadcast):
     """Arrow function: doc_id, text_hash, set size, set hash and first-order prefix of each text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels, classes = common.value
         for batch in batches:
             counts = np.zeros(len(batch), dtype=np.int64)
             sets = np.zeros(len(batch), dtype=np.uint64)
@@ -148,11 +178,11 @@ def _signatures(size: int, percent: int, classes: Broadcast):
             for first, offsets, data in byte_chunks(batch.column("text")):
                 if not len(data) or BLANK[data].all():
                     continue
-                docs, tokens = _shingles(*_words(data, offsets), size)
+                docs, tokens = _shingles(*_words(data, offsets), size, levels)
                 begins = np.flatnonzero(np.diff(docs, prepend=-1))
                 counts[first + docs[begins]] = np.diff(begins, append=len(docs))
                 sets[first + docs[begins]] = np.add.reduceat(scramble(tokens + np.uint64(BASE)), begins)
-                owner, key = _prefixes(docs, tokens, classes.value, 0, percent)
+                owner, key, _ = _prefixes(docs, tokens, classes, 0, percent)
                 owners.append(first + owner)
                 keys.append(key)
             yield pa.RecordBatch.from_arrays(
@@ -169,24 +199,28 @@ def _signatures(size: int, percent: int, classes: Broadcast):
     return sign
 
 
-def _other_prefixes(size: int, percent: int, classes: Broadcast):
-    """Arrow function: set_hash, text and its prefix in each further order."""
+def _other_prefixes(size: int, percent: int, common: Broadcast):
+    """Arrow function: set_hash, text, set size and the ranks of its prefix in each further order."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels, classes = common.value
         for batch in batches:
+            counts = np.zeros(len(batch), dtype=np.int64)
             found = [([np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.uint64)]) for _ in range(1, ORDERS)]
             for first, offsets, data in byte_chunks(batch.column("text")):
                 if not len(data) or BLANK[data].all():
                     continue
-                docs, tokens = _shingles(*_words(data, offsets), size)
-                for order, (owners, keys) in enumerate(found, start=1):
-                    owner, key = _prefixes(docs, tokens, classes.value, order, percent)
+                docs, tokens = _shingles(*_words(data, offsets), size, levels)
+                counts[first : first + len(offsets) - 1] = np.bincount(docs, minlength=len(offsets) - 1)
+                for order, (owners, ranks) in enumerate(found, start=1):
+                    owner, _, rank = _prefixes(docs, tokens, classes, order, percent)
                     owners.append(first + owner)
-                    keys.append(key)
-            lists = [_lists(np.concatenate(owners), np.concatenate(keys), len(batch)) for owners, keys in found]
+                    ranks.append(rank)
+            lists = [_lists(np.concatenate(owners), np.concatenate(ranks), len(batch)) for owners, ranks in found]
             names = [f"order{order}" for order in range(1, ORDERS)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("set_hash"), batch.column("text"), *lists], ["set_hash", "text", *names]
+                [batch.column("set_hash"), batch.column("text"), pa.array(counts), *lists],
+                ["set_hash", "text", "n", *names],
             )
 
     return add
@@ -198,8 +232,28 @@ def shingle_set(text: str, size: int) -> frozenset[tuple[str, ...]]:
     return frozenset(zip(*(words[i:] for i in range(size)), strict=False)) or frozenset([tuple(words)] if words else [])
 
 
+def _sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the table's columns for each side, named after it."""
+    for side in "ab":
+        named = table.select(*(F.col(c).alias(f"{c}_{side}") for c in table.columns))
+        pairs = pairs.join(named, F.col(side) == F.col(f"set_hash_{side}"))
+    return pairs
+
+
+def _most_shared(order: str) -> Column:
+    """How many tokens two sets can share at most, judged by their prefixes in one order.
+
+    Up to the rank at which the shorter reach of the two prefixes ends, both sets
+    are known; behind it, no more can be shared than either set has left.
+    """
+    ranks = [F.col(f"{order}_{side}") for side in "ab"]
+    reach = F.least(*(F.element_at(r, -1) for r in ranks))
+    left = [F.col(f"n_{side}") - F.size(F.filter(r, lambda x: x <= reach)) for side, r in zip("ab", ranks, strict=True)]
+    return F.size(F.array_intersect(*ranks)) + F.least(*left)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that share prefix tokens in all orders and are similar enough on their words."""
+    """The pairs (a, b) that may be similar by their prefixes in all orders and are so on their words."""
 
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         known: dict[str, frozenset] = {}
@@ -212,10 +266,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             out.append(100 * both >= percent * (len(a) + len(b) - both))
         return pd.Series(out)
 
-    sides = [texts.select(*(F.col(c).alias(f"{c}_{side}") for c in texts.columns)) for side in "ab"]
-    checked = pairs.join(sides[0], F.col("a") == F.col("set_hash_a")).join(sides[1], F.col("b") == F.col("set_hash_b"))
-    for order in range(1, ORDERS):
-        checked = checked.where(F.arrays_overlap(f"order{order}_a", f"order{order}_b"))
+    orders = [f"order{order}" for order in range(1, ORDERS)]
+    open_pairs = _sides(pairs, texts.select("set_hash", "n", *orders))
+    for order in orders:
+        open_pairs = open_pairs.where(_most_shared(order) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+    open_pairs = materialize(open_pairs.select("a", "b"), "jaccard-filtered")
+    checked = _sides(open_pairs, texts.select("set_hash", "text"))
     return checked.where(F.pandas_udf(similar, BooleanType())("text_a", "text_b")).select("a", "b")
 
 
@@ -233,57 +289,57 @@ def _can_link(n: str, at: str, other_n: str, other_at: str, percent: int) -> Col
     return most * (100 + percent) >= (F.col(n) + F.col(other_n)) * percent
 
 
-def _linked_classes(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Components of the classes (key, at, set_hash, n): node, component.
+def _linked_classes(members: DataFrame, weights: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Components of the classes (key, at, set_hash, n, sets): node, component.
 
-    Each turn compares the classes under a key with one of them.  Turns go on while
-    they halve the pairs that are still apart and those outnumber the classes by far;
-    then all of those pairs are compared.
+    ``sets`` is how many documents share the key, and a class's weight (set_hash, weight)
+    is the sum over its keys.  Each turn names one class under every crowded key, and
+    compares each other class with one of those named under its keys.  The first turn
+    names the heaviest: a text that many others were made from shares more with them
+    than they do with each other.  Then all pairs that are still apart are compared.
     """
-    rows = members.count()
-    links = tried = None
-    before = float("inf")
-    labelled = members.withColumn("component", F.col("set_hash"))
-    for turn in itertools.count():
-        centre = F.min(F.struct(F.xxhash64("set_hash", F.lit(turn)), "set_hash", "n", "at", "component")).alias("centre")
-        centres = labelled.groupBy("key").agg(centre)
-        pairs = (
-            labelled.join(centres, "key")
+    crowded = members.where(F.col("sets") > CROWDED)
+    found = []
+    tried = None
+
+    def compare(pairs: DataFrame) -> None:
+        nonlocal tried
+        new = pairs.distinct()
+        new = materialize(new.join(tried, ["a", "b"], "left_anti") if tried is not None else new, "jaccard-tried")
+        tried = tried.unionByName(new) if tried is not None else new
+        found.append(materialize(_verified(new, texts, size, percent), "jaccard-links"))
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        if not found:
+            return rows.withColumn("component", F.col("set_hash"))
+        links = functools.reduce(DataFrame.unionByName, found)
+        labels = broadcast_if_small(components(links).withColumnRenamed("node", "set_hash"))
+        return rows.join(labels, "set_hash", "left").withColumn("component", F.coalesce("component", "set_hash"))
+
+    for turn in range(TURNS):
+        rows = labelled(crowded)
+        first = F.xxhash64("set_hash", F.lit(turn))
+        if not turn:
+            rows, first = rows.join(weights, "set_hash"), -F.col("weight")
+        rows = materialize(rows.withColumn("first", first), "jaccard-crowded")
+        centres = rows.groupBy("key").agg(F.min(F.struct("first", "set_hash", "n", "at", "component")).alias("centre"))
+        compare(
+            rows.join(centres, "key")
             .where(F.col("component") != F.col("centre.component"))
             .where(_can_link("n", "at", "centre.n", "centre.at", percent))
+            .groupBy("set_hash")
+            .agg(F.min("centre").alias("centre"))
             .select(*_pair("set_hash", "centre.set_hash"))
-            .distinct()
         )
-        pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti") if tried is not None else pairs, "jaccard-tried")
-        tried = tried.unionByName(pairs) if tried is not None else pairs
-        new = materialize(_verified(pairs, texts, size, percent), "jaccard-links")
-        links = links.unionByName(new) if links is not None else new
-        labels = broadcast_if_small(components(links, rounds=1).withColumnRenamed("node", "set_hash"))
-        labelled = members.join(labels, "set_hash", "left").withColumn("component", F.coalesce("component", "set_hash"))
-        parts = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
-        keys = parts.groupBy("key").agg(
-            F.count(F.lit(1)).alias("parts"), (F.pow(F.sum("n"), F.lit(2)) - F.sum(F.col("n") * F.col("n"))).alias("pairs")
-        )
-        apart = materialize(keys.where("parts > 1"), "jaccard-apart")
-        left = apart.agg(F.sum("pairs")).first()[0] or 0
-        if left <= 8 * rows or 2 * left > before:
-            break
-        before = left
-    if not left:
-        return components(links)
-    open_keys = materialize(labelled.join(apart.select("key"), "key"), "jaccard-open")
-    others = open_keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("set_hash", "n", "at", "component")))
-    crossing = (
-        open_keys.join(others, "key")
+    rows = materialize(labelled(members), "jaccard-open")
+    others = rows.select("key", *(F.col(c).alias(f"other_{c}") for c in ("set_hash", "n", "at", "component")))
+    compare(
+        rows.join(others, "key")
         .where("component < other_component")
         .where(_can_link("n", "at", "other_n", "other_at", percent))
         .select(*_pair("set_hash", "other_set_hash"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
     )
-    crossing = materialize(crossing, "jaccard-crossing")
-    more = materialize(_verified(crossing, texts, size, percent), "jaccard-links")
-    return components(links.unionByName(more))
+    return components(functools.reduce(DataFrame.unionByName, found))
 
 
 def text_key() -> tuple:
@@ -299,18 +355,21 @@ def link_documents(docs: DataFrame, size: int, threshold: float) -> DataFrame:
     """
     percent = round(threshold * 100)
     keyed = docs.select("doc_id", *text_key())
-    classes = docs.sparkSession.sparkContext.broadcast(_common_buckets(keyed, size))
+    common = docs.sparkSession.sparkContext.broadcast(_commonness(keyed, size))
     signed = materialize(
         keyed.mapInArrow(
-            _signatures(size, percent, classes),
+            _signatures(size, percent, common),
             "doc_id long, text_hash long, n_shingles long, set_hash long, keys array<long>",
         ),
         "jaccard-sets",
     )
     each = signed.select("set_hash", F.col("n_shingles").alias("n"), F.posexplode("keys").alias("at", "key"))
-    shared = each.groupBy("key").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
-    members = materialize(each.join(shared.where("low <> high").select("key"), "key").distinct(), "jaccard-members")
-    candidates = materialize(members.select("set_hash").distinct(), "jaccard-candidates")
+    shared = each.groupBy("key").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"), F.count(F.lit(1)).alias("sets"))
+    members = materialize(
+        each.join(shared.where("low <> high").select("key", "sets"), "key").distinct(), "jaccard-members"
+    )
+    weights = materialize(members.groupBy("set_hash").agg(F.sum("sets").alias("weight")), "jaccard-candidates")
+    candidates = weights.select("set_hash")
     wanted = materialize(
         signed.join(broadcast_if_small(candidates), "set_hash", "left_semi")
         .groupBy("set_hash")
@@ -321,11 +380,11 @@ def link_documents(docs: DataFrame, size: int, threshold: float) -> DataFrame:
     orders = ", ".join(f"order{order} array<long>" for order in range(1, ORDERS))
     texts = materialize(
         texts.select("set_hash", "text").mapInArrow(
-            _other_prefixes(size, percent, classes), f"set_hash long, text string, {orders}"
+            _other_prefixes(size, percent, common), f"set_hash long, text string, n long, {orders}"
         ),
         "jaccard-texts",
     )
-    found = _linked_classes(members, texts, size, percent)
+    found = _linked_classes(members, weights, texts, size, percent)
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_hash"))
     return signed.join(broadcast_if_small(found.withColumnRenamed("node", "set_hash")), "set_hash", "left").select(
         "doc_id", "text_hash", "n_shingles", "set_hash", component.alias("component")
