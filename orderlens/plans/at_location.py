@@ -2,7 +2,8 @@
 
 ``location`` is the folder holding the raw tables (see
 :mod:`orderlens.sources.tables`).  These are the entry points a scheduler or
-notebook calls; they only wire the tables to the analysis functions.
+notebook calls; they only wire the tables to the analysis functions.  Results that
+other work builds on are published as tables, and read back from there.
 """
 
 from __future__ import annotations
@@ -11,19 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import (
     approx,
+    baskets,
     behaviour,
     churn,
     freight,
+    lifecycle,
     models,
     profiling,
     quality,
     reports,
     revenue,
+    sales,
     segmentation,
+    shipping,
     status,
     views,
 )
 from orderlens.plans import runs
+from orderlens.plans.store import publish, published
 from orderlens.sources import conform
 from orderlens.sources.tables import load_tables
 from orderlens.streaming import jobs
@@ -75,15 +81,16 @@ def missing_customer_city(spark: SparkSession, location: str) -> DataFrame:
 
 # Views
 def order_revenue(spark: SparkSession, location: str) -> DataFrame:
-    return views.order_revenue(load_tables(spark, location))
+    """Published bucketed by order, so joins by order need no further exchange."""
+    return published(views.order_revenue(load_tables(spark, location)), "order_revenue", key="order_id")
 
 
 def customer_behaviour(spark: SparkSession, location: str) -> DataFrame:
-    return views.customer_behaviour(_facts(spark, location))
+    return published(views.customer_behaviour(_facts(spark, location)), "customer_behaviour", key="customer_unique_id")
 
 
 def monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
-    return views.monthly_revenue(_facts(spark, location))
+    return published(views.monthly_revenue(_facts(spark, location)), "monthly_revenue")
 
 
 # Revenue
@@ -258,7 +265,8 @@ def customer_rfm_scores(spark: SparkSession, location: str) -> DataFrame:
 
 
 def customer_lifetime_summary(spark: SparkSession, location: str) -> DataFrame:
-    return segmentation.customer_lifetime_summary(_facts(spark, location))
+    summary = segmentation.customer_lifetime_summary(_facts(spark, location))
+    return published(summary, "customer_lifetime_summary", key="customer_unique_id")
 
 
 # Data quality and order status
@@ -267,7 +275,7 @@ def customer_dimension(spark: SparkSession, location: str) -> DataFrame:
 
 
 def orphan_line_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    return quality.orphan_lines(load_tables(spark, location))
+    return published(quality.orphan_lines(load_tables(spark, location)), "orphan_lines")
 
 
 def orders_without_items(spark: SparkSession, location: str) -> DataFrame:
@@ -283,11 +291,72 @@ def data_quality_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def order_status_upsert(spark: SparkSession, location: str) -> DataFrame:
-    return status.order_status_upsert(load_tables(spark, location))
+    """Events of unknown orders go to a table of their own."""
+    t = load_tables(spark, location)
+    publish(status.events_of_unknown_orders(t), "status_events_of_unknown_orders")
+    return published(status.order_status_upsert(t), "orders_with_latest_status", key="order_id")
 
 
 def order_status_history(spark: SparkSession, location: str) -> DataFrame:
-    return status.order_status_history(load_tables(spark, location))
+    return published(status.order_status_history(load_tables(spark, location)), "order_status_history", key="order_id")
+
+
+# Sales, payments and deliveries
+def dashboard_sales_table(spark: SparkSession, location: str) -> DataFrame:
+    """Lines of unknown orders go to a table of their own."""
+    t = load_tables(spark, location)
+    publish(sales.lines_of_unknown_orders(t), "sales_lines_of_unknown_orders")
+    return published(sales.sales_table(t), "sales")
+
+
+def cancellation_losses(spark: SparkSession, location: str) -> DataFrame:
+    return sales.cancellation_losses(load_tables(spark, location))
+
+
+def delivery_delay_by_state(spark: SparkSession, location: str) -> DataFrame:
+    return sales.delivery_delay_by_state(load_tables(spark, location))
+
+
+def payment_mix_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return sales.payment_mix_by_month(load_tables(spark, location))
+
+
+def overdue_open_orders(spark: SparkSession, location: str) -> DataFrame:
+    return sales.overdue_open_orders(load_tables(spark, location))
+
+
+def category_translation_gaps(spark: SparkSession, location: str) -> DataFrame:
+    return sales.category_translation_gaps(load_tables(spark, location))
+
+
+def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    return baskets.products_bought_together(load_tables(spark, location))
+
+
+def expected_line_freight(spark: SparkSession, location: str) -> DataFrame:
+    return shipping.expected_line_freight(load_tables(spark, location))
+
+
+# How buyers come, stay, lapse and return
+def monthly_revenue_bridge(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.monthly_revenue_bridge(_facts(spark, location))
+
+
+def repeat_purchase_curve(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.repeat_purchase_curve(_facts(spark, location))
+
+
+def customer_activity_periods(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.customer_activity_periods(_facts(spark, location))
+
+
+def repeat_rate_by_delivery_delay(spark: SparkSession, location: str) -> DataFrame:
+    t = load_tables(spark, location)
+    return lifecycle.repeat_rate_by_delivery_delay(t, views.order_facts(t))
+
+
+def revenue_restatement(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.revenue_restatement(load_tables(spark, location))
 
 
 # Approximate answers

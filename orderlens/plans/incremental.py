@@ -1,91 +1,57 @@
 """Keep the order revenue table current as orders, lines and customers arrive.
 
-Each batch of new rows is landed once (see :mod:`orderlens.streaming.landing`);
-then only the orders the batch touches are recomputed from everything landed
-so far and upserted into the published table.  A line may arrive before its
-order or its customer record: the order simply appears once all three are
-there.  A replayed batch lands nothing new and recomputes the same rows, so
-it changes nothing; a stopped job resumes with the next batch.
-
-Without a table format that supports MERGE, the upsert publishes a new
-version of the table (unchanged rows plus recomputed ones); with Delta or
-Iceberg available the same changed-row set would feed a MERGE.
+The rows of each batch are kept as received; then only the orders that the batch
+touches are computed anew, from everything received so far.  A line may arrive
+before its order or its customer record: the order appears once all three are
+there, and a late line changes its totals.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import views
-from orderlens.plans.store import DEFAULT_DATABASE, publish, read_published
+from orderlens.plans.changes import BATCH, ChangeTable
 from orderlens.sources.tables import SCHEMAS, tables_from_frames
-from orderlens.streaming.landing import is_done, land, mark_done, read_landed
 
 INPUTS = ("shop_orders", "order_items", "customer_records")
 
 
 class OrderRevenueRefresh:
-    """Incremental maintenance of ``order_revenue`` under ``state_dir``."""
+    """Order revenue maintained below ``folder``; a new object goes on where another stopped."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, table: str = "order_revenue_live",
-                 database: str = DEFAULT_DATABASE):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.table = table
-        self.database = database
-
-    @property
-    def landing(self) -> str:
-        return f"{self.state_dir}/landed"
-
-    def landed(self, name: str) -> DataFrame:
-        return read_landed(self.spark, self.landing, name, SCHEMAS[name]).drop("batch_id")
-
-    def current(self) -> DataFrame:
-        published = read_published(self.spark, self.table, self.database)
-        if published is None:
-            return self.spark.createDataFrame([], views.order_revenue_schema())
-        return published
-
-    def affected_orders(self, batch: dict[str, DataFrame]) -> DataFrame:
-        """Order ids whose facts the batch can change."""
-        parts = []
-        if "shop_orders" in batch:
-            parts.append(batch["shop_orders"].select("order_id"))
-        if "order_items" in batch:
-            parts.append(batch["order_items"].select("order_id"))
-        if "customer_records" in batch:
-            ids = batch["customer_records"].select("customer_id").distinct()
-            parts.append(self.landed("shop_orders").join(ids, "customer_id", "left_semi").select("order_id"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
-
-    def process(self, batch_id: int, **frames: DataFrame) -> bool:
-        """Apply one batch; returns False when it had already been applied."""
-        if is_done(self.spark, self.state_dir, batch_id):
-            return False
-        batch = {name: df.select(*SCHEMAS[name].fieldNames()) for name, df in frames.items() if df is not None}
-        for name, df in batch.items():
-            land(df, self.landing, name, batch_id)
-        if batch:
-            fresh, affected = self.recompute(batch)
-            kept = self.current().join(affected, "order_id", "left_anti")
-            changed = kept.unionByName(fresh).select(*fresh.columns)
-            publish(changed, self.table, self.database)
-        mark_done(self.spark, self.state_dir, batch_id)
-        return True
-
-    def recompute(self, batch: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-        """Facts of the affected orders from all landed rows, and those order ids."""
-        affected = self.affected_orders(batch)
-        orders = self.landed("shop_orders").join(affected, "order_id", "left_semi")
-        items = self.landed("order_items").join(affected, "order_id", "left_semi")
-        customer_ids = orders.select("customer_id").distinct()
-        customers = self.landed("customer_records").join(customer_ids, "customer_id", "left_semi")
-        t = tables_from_frames(self.spark, {"shop_orders": orders, "order_items": items, "customer_records": customers})
-        return views.order_revenue(t), affected
+        self.received = {name: ChangeTable(spark, f"{folder}/{name}", SCHEMAS[name]) for name in INPUTS}
+        self.facts = ChangeTable(spark, f"{folder}/order_revenue", views.order_revenue_schema(), ("order_id",))
+
+    def _touched(self, batch: dict[str, DataFrame]) -> DataFrame:
+        """Ids of the orders whose facts the batch can change."""
+        orders = self.received["shop_orders"].all_rows()
+        parts = [
+            batch["shop_orders"].select("order_id"),
+            batch["order_items"].select("order_id"),
+            orders.join(batch["customer_records"].select("customer_id"), "customer_id", "left_semi").select("order_id"),
+        ]
+        return functools.reduce(DataFrame.unionByName, parts).distinct()
+
+    def process(self, batch_id: int, **frames: DataFrame) -> DataFrame:
+        """Apply a batch of new rows per table; returns the facts that it changed.
+
+        Batches are numbered in the order of their arrival.  Processing one again
+        changes nothing.
+        """
+        batch = {}
+        for name, table in self.received.items():
+            rows = frames.get(name)
+            batch[name] = table.write(batch_id, self.spark.createDataFrame([], SCHEMAS[name]) if rows is None else rows)
+        touched = self._touched(batch)
+        known = {name: table.all_rows().drop(BATCH) for name, table in self.received.items()}
+        for name in ("shop_orders", "order_items"):
+            known[name] = known[name].join(touched, "order_id", "left_semi")
+        return self.facts.write(batch_id, views.order_revenue(tables_from_frames(self.spark, known)))
 
     def result(self) -> DataFrame:
-        return self.current()
+        return self.facts.latest()

@@ -1,9 +1,8 @@
 """Run the streaming jobs over a folder of table files until caught up.
 
-The state of a job (streaming checkpoint, landed batches) lives below the
-session's checkpoint folder, in a subfolder named after the job and the
-source folder, so reruns over the same source resume where they stopped.
-The maintained table is named after both too: sources never share one.
+The state of a job lives below the session's checkpoint folder, in a subfolder named
+after the job and the source, so a rerun over the same source goes on where the last
+one stopped.  The result is published as a table named after both.
 """
 
 from __future__ import annotations
@@ -12,31 +11,32 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans.incremental import INPUTS
+from orderlens.plans.store import published
 from orderlens.session import checkpoint_dir
 from orderlens.streaming.monthly_revenue import MonthlyRevenueStream
 from orderlens.streaming.status import LatestStatusStream, StatusEventsByDayStream
 
 
-def state_of(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """State folder and table name of a job over one source."""
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark)}/{job}-{tag}", f"{job}_{tag}"
+def _caught_up(spark: SparkSession, job: type, name: str, folder: str) -> tuple:
+    """The job after it has read all of the source, and the name of its table."""
+    table = f"{name}_{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}"
+    stream = job(spark, f"{checkpoint_dir(spark)}/{table}")
+    stream.run(folder)
+    return stream, table
 
 
 def streaming_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    job = MonthlyRevenueStream(spark, *state_of(spark, "monthly_revenue", folder))
-    job.run({t: folder for t in INPUTS})
-    return job.result()
+    stream, table = _caught_up(spark, MonthlyRevenueStream, "monthly_revenue", folder)
+    return published(stream.result(), table)
 
 
 def streaming_order_status_latest(spark: SparkSession, folder: str) -> DataFrame:
-    job = LatestStatusStream(spark, *state_of(spark, "order_status_latest", folder))
-    job.run(folder)
-    return job.result()
+    stream, table = _caught_up(spark, LatestStatusStream, "order_status_latest", folder)
+    return published(stream.result(), table, key="order_id")
 
 
 def streaming_status_events_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    job = StatusEventsByDayStream(spark, *state_of(spark, "status_events_by_day", folder))
-    job.run(folder)
-    return job.result()
+    """Late events go to the table's ``_late`` neighbour."""
+    stream, table = _caught_up(spark, StatusEventsByDayStream, "status_events_by_day", folder)
+    published(stream.late_events(), f"{table}_late")
+    return published(stream.result(), table)

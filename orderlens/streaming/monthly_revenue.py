@@ -1,121 +1,54 @@
 """Monthly delivered revenue maintained from streams of orders, lines and customers.
 
-The three tables are read as file streams and unioned into one stream of
-tagged rows, so a single query (one checkpoint, one offset log) drives the
-state.  Each micro-batch feeds :class:`OrderRevenueRefresh`, which upserts
-the orders the batch touches; the months of those orders are then
-recomputed from the maintained facts and the monthly table is republished.
-Late lines or records therefore update months already emitted, and a
-restart resumes from the checkpoint without loss or double counting.
+The three tables are read as one stream of tagged rows, so one checkpoint tells how
+far all of them have been read.  Every micro-batch refreshes the orders it touches
+and then the months of these orders, so late rows change months already written.
+A micro-batch that was cut short is processed again and writes the same rows anew.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import month_label, month_start
+from orderlens.functions.dates import month_start
 from orderlens.operators import views
+from orderlens.plans.changes import ChangeTable
 from orderlens.plans.incremental import INPUTS, OrderRevenueRefresh
-from orderlens.plans.store import DEFAULT_DATABASE, publish, read_published
-from orderlens.sources.tables import SCHEMAS
-from orderlens.streaming.landing import is_folder
+from orderlens.streaming.sources import file_stream, run_until_caught_up
 
 TAG = "_table"
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table's Parquet files as a stream, in file arrival order.
-
-    ``folder`` either has a ``<table>`` subfolder that new files are added
-    to, or holds the table as ``<table>.parquet``, a file or a folder of part
-    files, beside other tables.
-    """
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sub = f"{folder.rstrip('/')}/{table}"
-    for parts in (sub, f"{sub}.parquet"):
-        if is_folder(spark, parts):
-            return reader.parquet(parts)
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
-
-
-def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
-    """One stream of ``(table, row)``, the row packed as a struct per table."""
-    parts = []
-    for table in INPUTS:
-        s = streams[table]
-        cols = [F.lit(table).alias(TAG)]
-        for other in INPUTS:
-            packed = F.struct(*[F.col(c) for c in SCHEMAS[other].fieldNames()])
-            cols.append((packed if other == table else F.lit(None).cast(packed_type(other))).alias(other))
-        parts.append(s.select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def packed_type(table: str) -> str:
-    return "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in SCHEMAS[table].fields) + ">"
+def tagged_rows(streams: dict[str, DataFrame]) -> DataFrame:
+    """One stream of all tables: the table's name, and the row in a column of that name."""
+    tagged = [rows.select(F.lit(name).alias(TAG), F.struct("*").alias(name)) for name, rows in streams.items()]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
 class MonthlyRevenueStream:
-    """The streaming job; ``state_dir`` holds the checkpoint and landed rows."""
+    """The streaming job; its progress and tables live below ``state``."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, table: str = "monthly_revenue_live",
-                 database: str = DEFAULT_DATABASE):
+    def __init__(self, spark: SparkSession, state: str):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.table = table
-        self.database = database
-        self.refresh = OrderRevenueRefresh(spark, f"{self.state_dir}/facts", f"{table}_facts", database)
+        self.state = state
+        self.refresh = OrderRevenueRefresh(spark, f"{state}/orders")
+        self.months = ChangeTable(spark, f"{state}/months", "order_month string, monthly_spent double", ("order_month",))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        frames = {t: batch.filter(F.col(TAG) == t).select(f"{t}.*") for t in INPUTS}
-        if not self.refresh.process(batch_id, **frames):
-            return
-        facts = self.refresh.result()
-        months = (
-            frames["shop_orders"].select("order_id")
-            .unionByName(frames["order_items"].select("order_id"))
-            .unionByName(
-                self.refresh.landed("shop_orders")
-                .join(frames["customer_records"].select("customer_id"), "customer_id", "left_semi")
-                .select("order_id")
-            )
-            .join(facts.select("order_id", views.TS), "order_id")
-            .select(month_start(views.TS).alias("m"))
-            .distinct()
-        )
-        touched = facts.join(months, month_start(views.TS) == F.col("m"), "left_semi")
-        exact = touched.select(*[F.col(c).cast("decimal(20,2)").alias(c) if c == "order_value" else F.col(c)
-                                 for c in touched.columns])
-        fresh = views.monthly_revenue(exact)
-        current = read_published(self.spark, self.table, self.database)
-        if current is None:
-            merged = fresh
-        else:
-            labels = months.select(month_label("m").alias("order_month"))
-            merged = current.join(labels, "order_month", "left_anti").unionByName(fresh).select(*fresh.columns)
-        publish(merged, self.table, self.database)
-
-    def run(self, folders: dict[str, str], available_now: bool = True, max_files_per_trigger: int | None = None):
-        """Start the query over the source folders; with ``available_now`` run to the end."""
-        streams = {t: file_stream(self.spark, folders[t], t, max_files_per_trigger) for t in INPUTS}
-        writer = (
-            tagged_union(streams).writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", f"{self.state_dir}/checkpoint")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        query = writer.start()
-        if available_now:
-            query.awaitTermination()
-        return query
+        frames = {name: batch.where(F.col(TAG) == name).select(f"{name}.*") for name in INPUTS}
+        changed = self.refresh.process(batch_id, **frames)
+        months = changed.select(month_start(views.TS).alias("month")).distinct()
+        facts = self.refresh.result().withColumn("order_value", F.col("order_value").cast("decimal(20,2)"))
+        touched = facts.join(months, month_start(views.TS) == F.col("month"), "left_semi")
+        self.months.write(batch_id, views.monthly_revenue(touched))
+
+    def run(self, folder: str, max_files_per_trigger: int | None = None) -> None:
+        """Process all files that are there now."""
+        streams = {name: file_stream(self.spark, folder, name, max_files_per_trigger) for name in INPUTS}
+        run_until_caught_up(tagged_rows(streams).writeStream.foreachBatch(self.apply_batch), self.state)
 
     def result(self) -> DataFrame:
-        current = read_published(self.spark, self.table, self.database)
-        if current is None:
-            return self.spark.createDataFrame([], "order_month string, monthly_spent double")
-        return current
+        return self.months.latest()

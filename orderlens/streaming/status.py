@@ -1,164 +1,93 @@
 """Streaming jobs over the order status change feed.
 
-Both jobs run ``foreachBatch`` over the feed read as a file stream.  Within
-a micro-batch, copies of an event collapse to one row with their earliest
-arrival; across batches, the events already seen are kept in landed folders
-partitioned by event month, so checking a batch for repeats reads only the
-months the batch carries (dynamic partition pruning), which bounds the state
-a batch touches by event time.  The streaming
-checkpoint plus the per-batch landing make a restart resume without losing
-or repeating events.
+An event is one ``update_id``; the feed may deliver it again later.  The feed's files
+follow the time of arrival.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from orderlens.plans.store import DEFAULT_DATABASE, publish, read_published
-from orderlens.streaming.landing import is_done, land, mark_done, read_landed
-from orderlens.streaming.monthly_revenue import file_stream
+from orderlens.operators.status import latest_status_per_order, status_events
+from orderlens.plans.changes import ChangeTable
+from orderlens.streaming.sources import file_stream, run_until_caught_up
 
-EVENTS = StructType([
-    StructField("update_id", LongType()), StructField("order_id", LongType()),
-    StructField("order_status", StringType()), StructField("updated_at", TimestampNTZType()),
-    StructField("first_received_at", TimestampNTZType()), StructField("event_date", DateType()),
-    StructField("event_month", DateType()),
-])
+FEED = "order_status_updates"
 
 
-def batch_events(batch: DataFrame) -> DataFrame:
-    """One row per event of a micro-batch, with its earliest arrival in it."""
-    return batch.groupBy("update_id", "order_id", "order_status", "updated_at").agg(
-        F.min("received_at").alias("first_received_at")
-    ).withColumn("event_date", F.to_date("updated_at")).withColumn("event_month", F.trunc("updated_at", "month"))
+class LatestStatusStream:
+    """The latest status of every order.
 
+    Each micro-batch keeps, per order, its events with the latest event time.  The
+    newest of these over all batches is the order's status, whatever order they came
+    in and however often an event was delivered.
+    """
 
-class StatusFeedJob:
-    """Common micro-batch handling: collapse copies, drop events seen before."""
-
-    name = "status_feed"
-
-    def __init__(self, spark: SparkSession, state_dir: str, database: str = DEFAULT_DATABASE):
+    def __init__(self, spark: SparkSession, state: str):
         self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.database = database
-
-    def fresh_events(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        events = batch_events(batch)
-        seen = read_landed(self.spark, self.state_dir, "events", EVENTS)
-        seen = seen.filter(F.col("batch_id") < batch_id)
-        months = events.select("event_month").distinct()
-        earlier = seen.join(F.broadcast(months), "event_month", "left_semi").select("update_id").distinct()
-        return events.join(earlier, "update_id", "left_anti")
+        self.state = state
+        columns = "update_id long, order_id long, order_status string, updated_at timestamp_ntz, first_received_at timestamp_ntz"
+        self.newest = ChangeTable(spark, f"{state}/newest", columns)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if is_done(self.spark, self.state_dir, batch_id):
-            return
-        fresh = self.fresh_events(batch, batch_id)
-        land(fresh, self.state_dir, "events", batch_id, partition_by="event_month")
-        landed = read_landed(self.spark, self.state_dir, "events", EVENTS)
-        self.publish_batch(landed.filter(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
-        mark_done(self.spark, self.state_dir, batch_id)
-
-    def publish_batch(self, fresh: DataFrame, batch_id: int) -> None:
-        raise NotImplementedError
-
-    def run(self, folder: str, available_now: bool = True, max_files_per_trigger: int | None = None):
-        stream = file_stream(self.spark, folder, "order_status_updates", max_files_per_trigger)
-        writer = stream.writeStream.foreachBatch(self.apply_batch).option(
-            "checkpointLocation", f"{self.state_dir}/checkpoint"
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        query = writer.start()
-        if available_now:
-            query.awaitTermination()
-        return query
-
-
-class LatestStatusStream(StatusFeedJob):
-    """Latest status per order, upserted into a table keyed by order.
-
-    The newest event wins by event time, then later first arrival, then the
-    larger id, so an event arriving late with an older event time never
-    replaces a newer status.
-    """
+        latest = F.rank().over(Window.partitionBy("order_id").orderBy(F.desc("updated_at")))
+        self.newest.write(batch_id, status_events(batch).withColumn("place", latest).where("place = 1"))
 
-    def __init__(self, spark, state_dir, table: str = "order_status_latest", database: str = DEFAULT_DATABASE):
-        super().__init__(spark, state_dir, database)
-        self.table = table
-
-    def current(self) -> DataFrame:
-        cur = read_published(self.spark, self.table, self.database)
-        if cur is None:
-            return self.spark.createDataFrame(
-                [], "order_id bigint, order_status string, updated_at timestamp_ntz, "
-                    "first_received_at timestamp_ntz, update_id bigint"
-            )
-        return cur
-
-    def publish_batch(self, fresh: DataFrame, batch_id: int) -> None:
-        cur = self.current()
-        touched = fresh.select("order_id").distinct()
-        candidates = cur.join(touched, "order_id", "left_semi").unionByName(
-            fresh.select("order_id", "order_status", "updated_at", "first_received_at", "update_id")
-        )
-        key = F.struct("updated_at", "first_received_at", "update_id")
-        row = F.struct("order_status", "updated_at", "first_received_at", "update_id")
-        best = candidates.groupBy("order_id").agg(F.max_by(row, key).alias("b")).select("order_id", "b.*")
-        kept = cur.join(touched, "order_id", "left_anti")
-        publish(kept.unionByName(best).select(*cur.columns), self.table, self.database)
+    def run(self, folder: str, max_files_per_trigger: int | None = None) -> None:
+        """Process all files that are there now."""
+        feed = file_stream(self.spark, folder, FEED, max_files_per_trigger)
+        run_until_caught_up(feed.writeStream.foreachBatch(self.apply_batch), self.state)
 
     def result(self) -> DataFrame:
-        return self.current().select("order_id", "order_status", "updated_at")
+        copies = self.newest.all_rows().withColumnRenamed("first_received_at", "received_at")
+        return latest_status_per_order(status_events(copies))
 
 
-class StatusEventsByDayStream(StatusFeedJob):
-    """Counted events per event day and status; late events to a side table.
+class StatusEventsByDayStream:
+    """Events per event day and status, without those that arrive over ``max_delay_hours`` late.
 
-    An event counts once, and only if its first arrival is at most
-    ``max_delay_hours`` after its event time; later ones are diverted to the
-    ``<table>_late`` side table.  The counts of a batch's event dates are
-    recounted from the landed events of those dates only.
+    An event counts if any copy of it is in time, so copies in time are told apart by
+    ``dropDuplicatesWithinWatermark``: they lie within the allowed delay of each other,
+    and Spark forgets them after twice that time.  Each micro-batch adds its counts.
+
+    Late arrivals go to a side table.  The ids of counted events are kept, to
+    tell events that are late from late copies of counted ones; storage may drop the
+    oldest batches of both.
     """
 
-    def __init__(self, spark, state_dir, table: str = "status_events_by_day", database: str = DEFAULT_DATABASE,
-                 max_delay_hours: int = 48):
-        super().__init__(spark, state_dir, database)
-        self.table = table
+    def __init__(self, spark: SparkSession, state: str, max_delay_hours: int = 48):
+        self.spark = spark
+        self.state = state
         self.max_delay_hours = max_delay_hours
+        event = "update_id long, order_id long, order_status string, updated_at timestamp_ntz"
+        self.counts = ChangeTable(spark, f"{state}/counts", "event_date date, order_status string, events long")
+        self.counted = ChangeTable(spark, f"{state}/counted", "update_id long")
+        self.late = ChangeTable(spark, f"{state}/late", event)
 
-    def is_late(self) -> F.Column:
-        return F.col("first_received_at") > F.col("updated_at") + F.make_dt_interval(
-            F.lit(0), F.lit(self.max_delay_hours)
-        )
-
-    def publish_batch(self, fresh: DataFrame, batch_id: int) -> None:
-        land(fresh.filter(self.is_late()), self.state_dir, "late_events", batch_id)
-        publish(self.late_events(), f"{self.table}_late", self.database)
-        # Recount the dates this batch touched from every landed event, so a
-        # replayed batch republishes the same counts instead of adding twice.
-        dates = fresh.select("event_date").distinct()
-        months = fresh.select("event_month").distinct()
-        events = read_landed(self.spark, self.state_dir, "events", EVENTS).filter(F.col("batch_id") <= batch_id)
-        recount = (
-            events.join(F.broadcast(months), "event_month", "left_semi")
-            .join(F.broadcast(dates), "event_date", "left_semi")
-            .filter(~self.is_late())
-            .groupBy("event_date", "order_status")
-            .agg(F.count(F.lit(1)).alias("events"))
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        in_time = batch.where("not late")
+        days = in_time.groupBy(F.to_date("updated_at").alias("event_date"), "order_status")
+        self.counts.write(batch_id, days.agg(F.count(F.lit(1)).alias("events")))
+        self.counted.write(batch_id, in_time)
+        self.late.write(batch_id, batch.where("late"))
+
+    def run(self, folder: str, max_files_per_trigger: int | None = None) -> None:
+        """Process all files that are there now."""
+        delay = F.make_dt_interval(F.lit(0), F.lit(self.max_delay_hours))
+        feed = file_stream(self.spark, folder, FEED, max_files_per_trigger)
+        events = (
+            feed.withColumn("late", F.col("received_at") > F.col("updated_at") + delay)
+            .withColumn("arrival", F.col("received_at").cast("timestamp"))
+            .withWatermark("arrival", f"{2 * self.max_delay_hours} hours")
+            .dropDuplicatesWithinWatermark(["update_id", "late"])
         )
-        cur = read_published(self.spark, self.table, self.database)
-        merged = recount if cur is None else cur.join(dates, "event_date", "left_anti").unionByName(recount)
-        publish(merged.select("event_date", "order_status", "events"), self.table, self.database)
+        run_until_caught_up(events.writeStream.foreachBatch(self.apply_batch), self.state)
 
     def result(self) -> DataFrame:
-        cur = read_published(self.spark, self.table, self.database)
-        if cur is None:
-            return self.spark.createDataFrame([], "event_date date, order_status string, events bigint")
-        return cur
+        return self.counts.all_rows().groupBy("event_date", "order_status").agg(F.sum("events").alias("events"))
 
     def late_events(self) -> DataFrame:
-        return read_landed(self.spark, self.state_dir, "late_events", EVENTS).drop("batch_id")
-
+        """Events of which no copy came in time."""
+        late = self.late.all_rows().drop("batch").distinct()
+        return late.join(self.counted.all_rows(), "update_id", "left_anti")

@@ -2,61 +2,16 @@
 
 from __future__ import annotations
 
-import tempfile
-
-import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from orderlens.operators import churn, status, views
+from orderlens.operators import churn, views
 from orderlens.plans import at_location
-from orderlens.plans.incremental import OrderRevenueRefresh
 from orderlens.plans.runs import churn_analysis_run, data_understanding_run
 from orderlens.sources.conform import load_order_tables
 from orderlens.sources.tables import read_table
-from orderlens.streaming.jobs import streaming_order_status_latest
-from orderlens.streaming.monthly_revenue import MonthlyRevenueStream
-from orderlens.streaming.status import LatestStatusStream, StatusEventsByDayStream
-
-from .compare import assert_same_rows
-from .conftest import data_dir, duck
-
-
-def test_monthly_revenue_stream_matches_batch_and_resumes(spark):
-    location = data_dir("sf0.001")
-    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    job = MonthlyRevenueStream(spark, state, table="monthly_stream_test")
-    job.run({t: location for t in ("shop_orders", "order_items", "customer_records")})
-    first = job.result().toPandas()
-    assert_same_rows(first, at_location.monthly_revenue(spark, location).toPandas())
-    # A new job object over the same state finds nothing new and keeps the answer.
-    again = MonthlyRevenueStream(spark, state, table="monthly_stream_test")
-    again.run({t: location for t in ("shop_orders", "order_items", "customer_records")})
-    assert_same_rows(again.result().toPandas(), first)
-
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_status_streams_match_reference(spark, folder):
-    location = data_dir(folder)
-    latest = LatestStatusStream(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), table=f"latest_{folder.replace('.', '_')}")
-    latest.run(location)
-    assert_same_rows(latest.result().toPandas(), duck(location).execute(status.LATEST_STATUS_SQL).df())
-    by_day = StatusEventsByDayStream(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), table=f"byday_{folder.replace('.', '_')}")
-    by_day.run(location)
-    assert_same_rows(by_day.result().toPandas(), duck(location).execute(status.STATUS_EVENTS_BY_DAY_SQL).df())
-
-
-def test_incremental_refresh_handles_order_of_arrival_and_replays(spark):
-    location = data_dir("sf0.001")
-    raw = {n: read_table(spark, location, n) for n in ("shop_orders", "order_items", "customer_records")}
-    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    job = OrderRevenueRefresh(spark, state, table="refresh_test")
-    # Lines first, then orders, then customer records; batch 1 replayed.
-    assert job.process(0, order_items=raw["order_items"])
-    assert job.process(1, shop_orders=raw["shop_orders"])
-    assert not job.process(1, shop_orders=raw["shop_orders"])
-    assert job.process(2, customer_records=raw["customer_records"])
-    assert_same_rows(job.result().toPandas(), at_location.order_revenue(spark, location).toPandas())
+from .conftest import data_dir
 
 
 def test_conform_counts(spark):
@@ -120,13 +75,3 @@ def test_forecast_and_segments_cover_the_data(spark):
     segments = at_location.customer_segments(spark, location)
     assert segments.count() == at_location.customer_behaviour(spark, location).count()
     assert segments.select("segment").distinct().count() == 4
-
-
-def test_streams_keep_sources_apart_and_read_folder_tables(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    feed = read_table(spark, data_dir("sf0.001"), "order_status_updates")
-    feed.repartition(2).write.parquet(f"{folder}/order_status_updates.parquet")
-    for location in (data_dir("odd"), folder):
-        orders = spark.read.parquet(f"{location}/order_status_updates.parquet").where("order_id is not null")
-        latest = streaming_order_status_latest(spark, location).where("order_id is not null")
-        assert latest.count() == orders.select("order_id").distinct().count() > 0

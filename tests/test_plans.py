@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from orderlens import load_tables
+from orderlens.operators import views
 from orderlens.plans import at_location
 
 from .conftest import data_dir
@@ -15,7 +17,7 @@ def plan_text(df) -> str:
 
 # Jobs that write tables, run streams or fit models when called are checked
 # in test_jobs; here every plain analysis is planned.
-JOBS = ("load_order_tables", "churn_risk_scores", "monthly_revenue_forecast", "customer_segments")
+JOBS = ("load_order_tables", "churn_risk_scores", "monthly_revenue_forecast", "customer_segments", "expected_line_freight")
 ALL = [
     name for name in dir(at_location)
     if not name.startswith("_") and callable(getattr(at_location, name))
@@ -27,15 +29,15 @@ ALL = [
 @pytest.mark.parametrize("query", sorted(ALL))
 def test_no_cartesian_or_row_udf(spark, query):
     df = getattr(at_location, query)(spark, data_dir("sf0.001"))
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "CartesianProduct" not in text
+    assert "CartesianProduct" not in plan_text(df)
+    assert "BroadcastNestedLoopJoin" not in plan_text(df)
     assert "BatchEvalPython" not in plan_text(df)
     if query != "customer_dimension":
         assert "ArrowEvalPython" not in plan_text(df)
 
 
 def test_status_filter_reaches_the_scan(spark):
-    df = at_location.order_revenue(spark, data_dir("sf0.001"))
+    df = views.order_revenue(load_tables(spark, data_dir("sf0.001")))
     text = plan_text(df)
     assert "EqualTo(order_status,delivered)" in text
     assert "ReadSchema: struct<order_id:bigint,customer_id:bigint,order_status:string,order_purchase_timestamp" in (
