@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.dates import month_label, month_start, months_between_starts
+from orderlens.functions.dates import calendar_day_gap, month_label, month_start, months_between_starts
 from orderlens.functions.money import count_percent
 from orderlens.functions.ranking import POSITION, TOTAL, global_positions, ntile_bucket, top_share_size
-from orderlens.operators.behaviour import order_gaps
 from orderlens.operators.churn import as_of, churn_label
 from orderlens.operators.revenue import person_spend, rank_by_spend
 from orderlens.operators.views import PERSON, TS, with_facts
@@ -100,17 +99,15 @@ def customer_lifetime_summary(facts: DataFrame, days: int = 90, buckets: int = 5
         F.max(TS).alias("last_order"),
     )
     ranked = global_positions(spend, [F.col("spend").desc(), F.col(PERSON).asc()])
-    gaps = order_gaps(facts).groupBy(PERSON).agg(
-        (F.sum("days_gap") / F.count("days_gap")).cast("double").alias("avg_days_gap")
-    )
-    j = ranked.join(gaps, PERSON, "left")
-    return j.select(
+    # The gaps between a person's orders add up to the days from the first to the last.
+    mean_gap = calendar_day_gap("last_order", "first_order") / F.nullif(F.col("total_orders") - 1, F.lit(0))
+    return ranked.select(
         PERSON,
         F.col("total_orders").cast("long").alias("total_orders"),
         F.col("spend").cast("double").alias("lifetime_revenue"),
         "first_order",
         "last_order",
-        "avg_days_gap",
+        mean_gap.alias("avg_days_gap"),
         churn_label(F.col("last_order"), as_of(ranked, "last_order"), days).alias("customer_type"),
         (F.col(POSITION) <= top_share_size(TOTAL, buckets)).alias("in_top_fifth"),
     )
