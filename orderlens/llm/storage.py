@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from orderlens.session import checkpoint_dir
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
@@ -24,11 +26,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table on shared storage and read it back.
 
     This cuts the lineage with files that outlive any executor, and gives
-    values such as partition numbers one fixed evaluation.
+    values such as partition numbers one fixed evaluation.  What the write
+    shuffled is not needed again and leaves the executors' disks at once.
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
