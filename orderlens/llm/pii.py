@@ -17,6 +17,7 @@ is exclusive.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -39,6 +40,11 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile("[0-9]+")
+# How cards are usually written: in groups of four, with the first digits of a card issuer.
+CARD_LIKE = re.compile(r"(?=[3-6]|2(?:22[1-9]|2[3-9]|[3-6]|7[01]|720))[0-9]{4}([\x20-])(?:[0-9]{4}\1){2}[0-9]{4}")
+FOUR_GROUPS = re.compile(r"[0-9]{4}(?:[\x20-][0-9]{4}){3}")
+# An ordinary word, maybe with a hyphen, and the punctuation behind it.
+WORD = re.compile(r"(?:[^\W\d_]?[^\W\d_A-Z]+|[A-Z]+)(?:['’-][^\W\d_]+)*[.,;:!?)]*")
 IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
@@ -98,16 +104,22 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _card_parts(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """Neighbouring numbers between two positions that together are a valid card."""
+    """Valid cards between two positions: unbroken numbers, and rows of four-digit groups that are all cards.
+
+    Up to three groups may be left over; in a longer row without such an order, as
+    in a list of prices, four groups that happen to pass are no card.
+    """
     numbers = [m.span() for m in DIGITS.finditer(text, start, end)]
-    for i, (first, _) in enumerate(numbers):
-        digits = ""
-        for at, last in numbers[i : i + 19]:
-            if len(digits) + last - at > 19:
+    found = [(a, b) for a, b in numbers if 16 <= b - a <= 19 and luhn(text[a:b])]
+    for of_four, row in itertools.groupby(numbers, key=lambda n: n[1] - n[0] == 4):
+        row = list(row) if of_four else []
+        for first in range(min(4, len(row) - 3)):
+            cards = [(row[i][0], row[i + 3][1]) for i in range(first, len(row) - 3, 4)]
+            left = len(row) - 4 * len(cards)
+            if left < 4 and all(CARD_LIKE.fullmatch(text, *c) and luhn(re.sub("[^0-9]", "", text[slice(*c)])) for c in cards):
+                found += cards
                 break
-            digits += text[at:last]
-            if len(digits) >= 16 and luhn(digits):
-                yield first, last
+    yield from sorted(found)
 
 
 def _phone_parts(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
@@ -169,7 +181,12 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int, bool]]:
         for m in NATIONAL_ID.finditer(text):
             yield "national_id", *m.span(), False
     found = {m.span() for m in ACCESS_KEY.finditer(text)}
-    found |= {m.span(1) for m in ASSIGNED.finditer(text) if SUPPORT["credential"].search(text, max(0, m.start() - 20), m.start())}
+    found |= {
+        m.span(1)
+        for m in ASSIGNED.finditer(text)
+        if SUPPORT["credential"].search(text, max(0, m.start() - 20), m.start())
+        and (m[0][0] == "=" or not WORD.fullmatch(m[1]))
+    }
     for start, end in sorted(found):
         yield "credential", start, end, False
 
@@ -184,6 +201,8 @@ def find_spans(text: str | None) -> list[Span]:
         score = PRIOR[kind] + 0.3 * supported - 0.3 * bool(doubted)
         if kind == "credential" and text.startswith("AKIA", start):
             score += 0.4
+        if kind == "card" and FOUR_GROUPS.fullmatch(text, start, end) and not CARD_LIKE.fullmatch(text, start, end):
+            score = 0.0
         score = round(min(1.0, max(0.0, score)), 2)
         if kind in BASE_KINDS or score >= THRESHOLD:
             spans.append(Span(kind, start, end, score, base))
@@ -191,8 +210,11 @@ def find_spans(text: str | None) -> list[Span]:
 
 
 def redact(text: str | None) -> str | None:
-    """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
-    spans = sorted(find_spans(text), key=lambda s: (s.start, -s.end))
+    """The text with each span replaced by its kind in angle brackets; overlapping spans become one.
+
+    Four years or prices in a row that happen to pass as a card have no score and stay.
+    """
+    spans = sorted((s for s in find_spans(text) if s.score), key=lambda s: (s.start, -s.end))
     if not spans:
         return text
     parts, done = [], 0

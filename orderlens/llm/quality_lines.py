@@ -32,8 +32,13 @@ BOILERPLATE = (
     "|subscribe to our newsletter|sign up for our newsletter|click here to)"
 )
 WINDOW = 8
-SENTENCE_END = "[.!?…:;]['\"”’»)\\]]*$"
-SENTENCE_BREAK = "[.!?…]['\"”’»)\\]]*[\\x20\\x09-\\x0D]+"
+# Marks that end a sentence: of scripts that put a blank behind them, and of those that do not.
+SPACED_END = ".!?…։؟۔܀।॥။።፧།។៕᠃"
+SOLID_END = "。！？｡．"
+CLOSING = "['\"”’»)\\]」』）】》]*"
+# Thai and Lao end a sentence without a mark.
+SENTENCE_END = f"(?:[{SPACED_END}{SOLID_END}:;：；؛]{CLOSING}|[\\p{{IsThai}}\\p{{IsLao}}])$"
+SENTENCE_BREAK = f"(?:[{SPACED_END}]{CLOSING}[\\x20\\x09-\\x0D]+|[{SOLID_END}]{CLOSING})"
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm import archive, mixing, packing, pii, quality_lines, sharding, topk, transcripts
@@ -138,6 +139,7 @@ def test_personal_data_next_to_other_numbers(spark):
     for text, redacted, counted in (
         (f"a {cards} b", "a <card> <card> b", (0, 0, 0, 0)),
         ("a 12 4111 1111 1111 1111 b", "a 12 <card> b", (0, 0, 0, 0)),
+        ("a 2500 4111 1111 1111 1111 5500 0055 5555 5559 b", "a 2500 <card> <card> b", (0, 0, 0, 0)),
         (f"a {phone} 190.137.223.204 b", "a <phone> <ip> b", (0, 1, 0, 0)),
         (f"a {phone} 20240115 b", "a <phone> 20240115 b", (0, 0, 0, 0)),
         (f"a {account} EUR 250 b", "a <iban> EUR 250 b", (0, 0, 0, 0)),
@@ -151,6 +153,29 @@ def test_personal_data_next_to_other_numbers(spark):
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
 
 
+def test_rows_of_numbers_and_plain_words_stay():
+    years = " ".join(map(str, range(1900, 2030)))
+    prices = " ".join(str(price) for price in range(1005, 9000, 35))
+    for text in (years, prices, "1980 1981 1982 1983 1984 1985", "The secret: patience and hard work.", "token: Gratitude"):
+        assert pii.redact(text) == text
+    for start in range(1950, 2020):
+        four = " ".join(map(str, range(start, start + 4)))
+        assert pii.redact(four) == four
+
+
+def test_lines_of_every_script(spark):
+    """One clean line in each script, and a row of words without an end."""
+    lines = {
+        "यह एक साफ वाक्य है।": True, "هل هذا سطر واضح؟": True, "这是一个清楚的句子。": True, "これは文です！": True,
+        "นี่คือประโยคที่ชัดเจน": True, "Սա պարզ նախադասություն է։": True, "A clean line.": True, "no end here": False,
+        "यह एक साफ वाक्य": False,
+    }
+    rules = quality_lines.LineRules()
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = rows.select("line", quality_lines._line_passes(F.col("line"), rules)).collect()
+    assert dict(map(tuple, found)) == lines
+
+
 def test_doubt_concerns_the_next_number_only():
     """The passwords and numbers are made up."""
     for text, redacted in (
