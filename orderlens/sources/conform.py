@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans.store import DEFAULT_DATABASE, publish
-from orderlens.sources.tables import SCHEMAS, read_table
+from orderlens.plans.store import DEFAULT_DATABASE, publish, read_published
+from orderlens.sources.tables import SCHEMAS, Tables, read_table, table_path, tables_from_frames
 
 # Columns that must be present (not NULL) wherever a table has them.
 REQUIRED = (
@@ -58,6 +58,13 @@ def conform_table(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return conformed, invalid.unionByName(repeats)
 
 
+def check_columns(spark: SparkSession, location: str, name: str) -> None:
+    """Fail if the stored table lacks a declared column, which would be read as NULL otherwise."""
+    missing = set(SCHEMAS[name].fieldNames()) - set(spark.read.parquet(table_path(location, name)).columns)
+    if missing:
+        raise ValueError(f"{name} has no column {', '.join(sorted(missing))}")
+
+
 def load_order_tables(
     spark: SparkSession,
     location: str,
@@ -66,19 +73,27 @@ def load_order_tables(
 ) -> DataFrame:
     """Read, conform and publish each raw table plus its ``<table>_quarantine``.
 
-    Returns one row per table: rows read, written and rejected.
+    Returns one row per table: rows read, written and rejected.  The size of each
+    conformed table is recorded for the optimizer.
     """
     counts = []
     for name in tables:
+        check_columns(spark, location, name)
         raw = read_table(spark, location, name)
         conformed, quarantine = conform_table(raw)
         written = publish(conformed, name, database)
+        spark.sql(f"ANALYZE TABLE {database}.{name} COMPUTE STATISTICS NOSCAN")
         publish(quarantine, f"{name}_quarantine", database)
         read = raw.count()
         counts.append((name, read, written, read - written))
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint")
 
 
+def conformed_tables(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Tables:
+    """The tables that ``load_order_tables`` wrote, for the analyses to read."""
+    return tables_from_frames(spark, {name: read_published(spark, name, database) for name in SCHEMAS})
+
+
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     """Rejected rows per reason."""
     return quarantine.groupBy("reason").agg(F.sum("rejected_rows").alias("rows"))

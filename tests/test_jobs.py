@@ -2,26 +2,42 @@
 
 from __future__ import annotations
 
+import tempfile
+
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from orderlens.operators import churn, views
 from orderlens.plans import at_location
 from orderlens.plans.runs import churn_analysis_run, data_understanding_run
-from orderlens.sources.conform import load_order_tables
+from orderlens.sources.conform import conformed_tables, load_order_tables
 from orderlens.sources.tables import read_table
 
-from .conftest import data_dir
+from .compare import assert_same_rows
+from .conftest import data_dir, duck
 
 
-def test_conform_counts(spark):
+def test_conformed_tables(spark):
+    """Counts against plain SQL; the analyses give the same answers on the conformed tables."""
     counts = {r.table_name: r for r in load_order_tables(spark, data_dir("odd"), database="conform_test").collect()}
-    for name in ("shop_orders", "order_items", "customer_records"):
-        raw = read_table(spark, data_dir("odd"), name)
-        assert counts[name].rows_read == raw.count()
-        assert counts[name].rows_written + counts[name].rows_rejected == counts[name].rows_read
-    items = read_table(spark, data_dir("odd"), "order_items")
-    assert counts["order_items"].rows_written <= items.distinct().count()
+    good = "price >= 0 AND freight_value >= 0 AND order_id IS NOT NULL AND product_id IS NOT NULL"
+    read, written = duck(data_dir("odd")).execute(
+        f"SELECT (SELECT COUNT(*) FROM order_items), (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM order_items WHERE {good}))"
+    ).fetchone()
+    assert written > 0 and tuple(counts["order_items"])[1:] == (read, written, read - written)
+    rejected = spark.table("conform_test.order_items_quarantine").agg(F.sum("rejected_rows")).first()[0]
+    assert (rejected or 0) == read - written
+    conformed = views.order_revenue(conformed_tables(spark, "conform_test")).toPandas()
+    assert_same_rows(conformed, at_location.order_revenue(spark, data_dir("odd")).toPandas())
+
+
+def test_a_renamed_column_fails_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    products = read_table(spark, data_dir("odd"), "products").withColumnRenamed("product_category_name", "category")
+    products.write.parquet(f"{folder}/products.parquet")
+    with pytest.raises(ValueError, match="product_category_name"):
+        load_order_tables(spark, folder, "renamed_test", ("products",))
 
 
 def test_scripted_runs_publish_tables(spark):
