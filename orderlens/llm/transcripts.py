@@ -19,10 +19,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
+from orderlens.llm.storage import materialize
+
 ROLES = ("system", "user", "assistant")
 # Words that name a speaker, by role; any other name before a colon is of kind "name".
 SPEAKERS = {
@@ -146,13 +148,20 @@ def recover_turns(transcripts: DataFrame, model: tuple[np.ndarray, np.ndarray, n
     """One row per turn of each row of ``transcripts`` (conv_id, part, transcript).
 
     Columns: conv_id, part, turn, role, text and rendered, the turn in canonical form.
+    Turns are numbered from 0 over all parts of a conversation; for that only one
+    narrow row per part is brought together.
     """
     @F.pandas_udf(ArrayType(TURN))
     def turns(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: parse(t, model))
 
+    parsed = transcripts.select("conv_id", "part", turns("transcript").alias("turns"), F.monotonically_increasing_id().alias("row"))
+    parsed = materialize(parsed, "parsed-turns")
+    earlier = Window.partitionBy("conv_id").orderBy("part", "row").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = parsed.select("row", F.coalesce(F.sum(F.size("turns")).over(earlier), F.lit(0)).alias("first"))
     return (
-        transcripts.select("conv_id", "part", F.explode(turns("transcript")).alias("t"))
-        .select("conv_id", "part", "t.*")
+        parsed.join(firsts, "row")
+        .select("conv_id", "part", "first", F.explode("turns").alias("t"))
+        .select("conv_id", "part", (F.col("first") + F.col("t.turn")).cast("int").alias("turn"), "t.role", "t.text")
         .withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>\n")))
     )
