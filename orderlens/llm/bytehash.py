@@ -55,8 +55,10 @@ class PrefixHashes:
 def byte_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Whole texts in chunks of about ``CHUNK_BYTES``: first row, offsets from 0, UTF-8 bytes.
 
-    A null is an empty text; a longer text is a chunk of its own.
+    A null is an empty text; a longer text is a chunk of its own.  Arrow keeps what
+    earlier batches used, and idle workers would hold on to it, so it is given back.
     """
+    pa.default_memory_pool().release_unused()
     column = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(column):
         return
@@ -70,3 +72,5 @@ def byte_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         part = offsets[first : last + 1]
         yield first, part - part[0], data[part[0] : part[-1]]
         first = last
+    del column, places, values, offsets, data, part
+    pa.default_memory_pool().release_unused()
