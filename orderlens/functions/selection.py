@@ -1,4 +1,4 @@
-"""The n-th largest value of a distributed table, found by counting instead of sorting.
+"""Ranks, cuts and running totals of a distributed table, found by counting instead of sorting.
 
 One aggregate counts the rows in buckets of the values' logarithm, a few thousand at
 most.  Running totals over them tell which bucket the n-th row falls in; only the
@@ -72,3 +72,34 @@ def among_largest(df: DataFrame, value: str, key: str, n: Callable[[Column], Col
     equal = df.where(F.col(value) == cut).select((-F.col(key)).alias("key"))
     last_key = -nth_largest(equal, "key", lambda _: taken).select("cut").scalar()
     return (F.col(value) > cut) | ((F.col(value) == cut) & (F.col(key) <= last_key))
+
+
+def running_totals(df: DataFrame, value: str) -> DataFrame:
+    """One row per distinct ``value``: how many rows are larger, and what they and its own rows add up to.
+
+    ``above`` counts the rows with a larger value, ``running`` is the sum of all rows
+    that are at least as large and ``total`` that of all rows.  Running totals over the
+    buckets are completed inside each bucket, so no task sees more than the distinct
+    values of one bucket.  Rows without a value take no part.
+    """
+    counts = [F.sum("rows").alias("rows"), F.sum("sum").alias("sum")]
+    values = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(value)
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(value).alias("sum"))
+        .withColumn("bucket", _bucket(F.col(value)))
+    )
+    larger = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = values.groupBy("bucket").agg(*counts).select(
+        "bucket",
+        F.coalesce(F.sum("rows").over(larger), F.lit(0)).alias("rows_before"),
+        F.coalesce(F.sum("sum").over(larger), F.lit(0)).alias("sum_before"),
+        F.sum("sum").over(Window.partitionBy()).alias("total"),
+    )
+    inside = Window.partitionBy("bucket").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return values.join(F.broadcast(buckets), "bucket").select(
+        value,
+        (F.col("rows_before") + F.sum("rows").over(inside) - F.col("rows")).alias("above"),
+        (F.col("sum_before") + F.sum("sum").over(inside)).alias("running"),
+        "total",
+    )

@@ -7,7 +7,7 @@ holds coefficients or cluster centres).
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import minus_days, month_label
 from orderlens.operators.churn import as_of
 from orderlens.operators.views import PERSON, TS, monthly_totals
+from orderlens.session import checkpoint_dir
 
 FEATURES = ("log_recency", "log_frequency", "log_monetary", "log_tenure")
 
@@ -67,6 +68,36 @@ def churn_risk_scores(facts: DataFrame, days: int = 90) -> DataFrame:
     return scored.select(PERSON, vector_to_array("probability")[1].alias("churn_probability"))
 
 
+def customer_value_forecast(facts: DataFrame, days: int = 90) -> DataFrame:
+    """What each buyer is expected to spend in the ``days`` days after the cutoff, ``as_of - days``.
+
+    The chance to come back times the spend of those who do, both learned from recency,
+    frequency, spend and tenure, and scaled so that the forecasts for the people learned
+    from add up to what they really spent.  Like the churn model it uses only orders up
+    to the cutoff, by looking back from ``days`` days before it.  If nobody came back in
+    that time, there is nothing to learn and all forecasts are 0.
+    """
+    checkpoint_dir(facts.sparkSession)
+    cutoff = minus_days(as_of(facts), days)
+    train_at = minus_days(cutoff, days)
+    later = facts.filter((F.col(TS) > train_at) & (F.col(TS) <= cutoff)).groupBy(PERSON)
+    spent = later.agg(F.sum("order_value").cast("double").alias("spent"))
+    # Fitting passes over the rows many times.
+    known = person_features(facts, train_at).join(spent, PERSON, "left").fillna(0.0, ["spent"]).checkpoint()
+    known = known.withColumns({"returned": (F.col("spent") > 0).cast("double"), "log_spent": F.log1p("spent")})
+    people = person_features(facts, cutoff)
+    returned = known.where("returned = 1")
+    if returned.isEmpty():
+        return people.select(PERSON, F.lit(0.0).alias("expected_spend"))
+    features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    chance = LogisticRegression(labelCol="returned", regParam=0.001, predictionCol="returns").fit(features.transform(known))
+    amount = LinearRegression(labelCol="log_spent", regParam=0.1, predictionCol="amount").fit(features.transform(returned))
+    forecast = PipelineModel([features, chance, amount])
+    value = vector_to_array("probability")[1] * F.exp("amount")
+    scale = forecast.transform(known).agg(F.sum("spent") / F.sum(value)).scalar()
+    return forecast.transform(people).select(PERSON, (value * scale).alias("expected_spend"))
+
+
 def monthly_revenue_forecast(facts: DataFrame, horizon: int = 3) -> DataFrame:
     """Delivered revenue forecast for the ``horizon`` months after the last one.
 

@@ -130,6 +130,10 @@ def pareto_categories(spark: SparkSession, location: str) -> DataFrame:
     return revenue.pareto_categories(load_tables(spark, location), share=0.80)
 
 
+def seller_revenue_concentration(spark: SparkSession, location: str) -> DataFrame:
+    return revenue.seller_revenue_concentration(load_tables(spark, location))
+
+
 # Customer behaviour
 def orders_per_customer(spark: SparkSession, location: str) -> DataFrame:
     return behaviour.orders_per_customer(_facts(spark, location), key="customer_id")
@@ -419,6 +423,10 @@ def churn_risk_scores(spark: SparkSession, location: str) -> DataFrame:
     return models.churn_risk_scores(_facts(spark, location))
 
 
+def customer_value_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return models.customer_value_forecast(_facts(spark, location))
+
+
 def monthly_revenue_forecast(spark: SparkSession, location: str) -> DataFrame:
     return models.monthly_revenue_forecast(_facts(spark, location))
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.functions.selection import among_largest, nth_largest
+from orderlens.functions.selection import among_largest, nth_largest, running_totals
 
 
 @pytest.mark.parametrize("values", ["spread", "tied", "negative"])
@@ -23,9 +23,15 @@ def test_equals_sorting(spark, values):
         ]
         inside = table.where(among_largest(table, "value", "key", lambda _: F.lit(n))).collect()
         assert {r.key for r in inside} == {key for key, _ in best[:n]}
+    totals = {r.value: (r.above, r.running, r.total) for r in running_totals(table, "value").collect()}
+    whole = sum(v for _, v in rows)
+    assert totals == {
+        value: (sum(v > value for _, v in rows), sum(v for _, v in rows if v >= value), whole) for _, value in rows
+    }
 
 
 def test_fewer_rows_than_asked_for(spark):
     table = spark.createDataFrame([(1, 2)], "key long, value long")
     assert nth_largest(table, "value", lambda total: total + 1).isEmpty()
     assert nth_largest(table.limit(0), "value", lambda total: total).isEmpty()
+    assert running_totals(table.limit(0), "value").isEmpty()
