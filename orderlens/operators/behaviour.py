@@ -10,20 +10,26 @@ from orderlens.functions.sequences import with_previous
 from orderlens.operators.views import PERSON, TS, with_facts
 
 
+def _order_counts(facts: DataFrame, key: str) -> DataFrame:
+    """Orders per key; rows that stand for several orders say so in the column ``orders``."""
+    number = F.sum("orders") if "orders" in facts.columns else F.count("order_id")
+    return facts.groupBy(key).agg(number.alias("order_count"))
+
+
 def orders_per_customer(facts: DataFrame, key: str = "customer_id") -> DataFrame:
     """Delivered orders per key, most first.
 
     ``key="customer_id"`` counts per customer record; a source that issues a
     new record per order then shows one order each.  Use
-    ``key="customer_unique_id"`` to count per person.
+    ``key="customer_unique_id"`` to count per person.  Takes the order facts or their
+    totals per month (:func:`record_months`).
     """
-    return facts.groupBy(key).agg(F.count("order_id").alias("order_count")).orderBy(F.col("order_count").desc())
+    return _order_counts(facts, key).orderBy(F.col("order_count").desc())
 
 
 def one_time_customers(facts: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Keys with exactly one delivered order."""
-    counts = facts.groupBy(key).agg(F.count("order_id").alias("order_count"))
-    return counts.filter(F.col("order_count") == 1)
+    """Keys with exactly one delivered order, from the order facts or their totals per month."""
+    return _order_counts(facts, key).filter(F.col("order_count") == 1)
 
 
 def person_history(facts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import city_key
@@ -84,53 +84,70 @@ def payment_reconciliation(t: Tables) -> DataFrame:
     )
 
 
-def _check(name: str, table: str, count: DataFrame) -> DataFrame:
-    return count.select(
-        F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), F.col("n").cast("long").alias("failing_rows")
-    )
+def _distinct(t: Tables, table: str) -> DataFrame:
+    """The table's distinct rows with their number of copies."""
+    raw = t.raw(table)
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+
 
+def _flag_unknown(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
+    """Mark the rows whose ``key`` does not occur in ``others``."""
+    known = others.select(key).distinct().withColumn("known", F.lit(True))
+    return rows.join(known, key, "left").withColumn(flag, F.col("known").isNull()).drop("known")
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
+
+def _failing(rows: DataFrame, table: str, **checks: Column) -> DataFrame:
+    """One row per check of a table, all counted in one pass over its distinct rows."""
+    counts = {"repeated_rows": F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))}
+    counts |= {name: F.count_if(fails) for name, fails in checks.items()}
+    found = rows.agg(*[count.cast("long").alias(name) for name, count in counts.items()])
+    lines = [
+        F.struct(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), F.col(name).alias("failing_rows"))
+        for name in counts
+    ]
+    return found.select(F.inline(F.array(*lines)))
 
 
 def data_quality_report(t: Tables) -> DataFrame:
-    """Rows failing each data quality check, one row per check (0 included)."""
-    checks = []
-    for name in RAW_TABLES:
-        raw = t.raw(name)
-        n = raw.agg(F.count(F.lit(1)).alias("s")).select(
-            (F.col("s") - raw.distinct().agg(F.count(F.lit(1))).scalar()).alias("n")
-        )
-        checks.append(_check("repeated_rows", name, n))
-    customers = t.customers("customer_city")
-    checks.append(_check("null_customer_city", "customer_records",
-                         _count(customers.filter(F.col("customer_city").isNull()).select("customer_id").distinct())))
-    products = t.products("product_category_name")
-    checks.append(_check("null_product_category", "products",
-                         _count(products.filter(F.col("product_category_name").isNull()))))
-    checks.append(_check("empty_product_category", "products",
-                         _count(products.filter(F.col("product_category_name") == ""))))
-    lines = t.items("product_id", "price", "freight_value")
-    order_ids = t.raw("shop_orders").select("order_id").distinct()
-    product_ids = t.raw("products").select("product_id").distinct()
-    checks.append(_check("line_unknown_order", "order_items", _count(lines.join(order_ids, "order_id", "left_anti"))))
-    checks.append(_check("line_unknown_product", "order_items",
-                         _count(lines.join(product_ids, "product_id", "left_anti"))))
-    orders = t.orders("customer_id").select("order_id", "customer_id")
-    customer_ids = t.raw("customer_records").select("customer_id").distinct()
-    checks.append(_check("order_unknown_customer", "shop_orders",
-                         _count(orders.join(customer_ids, "customer_id", "left_anti").select("order_id").distinct())))
-    line_orders = t.raw("order_items").select("order_id").distinct()
-    checks.append(_check("order_without_lines", "shop_orders",
-                         _count(orders.select("order_id").distinct().join(line_orders, "order_id", "left_anti"))))
-    checks.append(_check("zero_price_lines", "order_items", _count(lines.filter(F.col("price") == 0))))
-    checks.append(_check("freight_above_price_lines", "order_items",
-                         _count(lines.filter(F.col("freight_value") > F.col("price")))))
-    updates = t.raw("order_status_updates").select("update_id", "order_id").distinct()
-    checks.append(_check("update_unknown_order", "order_status_updates",
-                         _count(updates.join(order_ids, "order_id", "left_anti").select("update_id").distinct())))
-    return reduce(DataFrame.unionByName, checks)
+    """Rows failing each data quality check, one row per check (0 included).
+
+    Repeated rows fail one check only, that of repeated rows.
+    """
+    orders, lines = t.raw("shop_orders"), t.raw("order_items")
+    category = F.col("product_category_name")
+    placed = _flag_unknown(_distinct(t, "shop_orders"), t.raw("customer_records"), "customer_id", "no_customer")
+    sold = _flag_unknown(_distinct(t, "order_items"), orders, "order_id", "no_order")
+    updates = _flag_unknown(_distinct(t, "order_status_updates"), orders, "order_id", "no_order")
+    reports = [
+        _failing(_distinct(t, "customer_records"), "customer_records", null_customer_city=F.col("customer_city").isNull()),
+        _failing(
+            _flag_unknown(placed, lines, "order_id", "no_lines"),
+            "shop_orders",
+            order_unknown_customer=F.col("no_customer"),
+            order_without_lines=F.col("no_lines"),
+        ),
+        _failing(
+            _flag_unknown(sold, t.raw("products"), "product_id", "no_product"),
+            "order_items",
+            line_unknown_order=F.col("no_order"),
+            line_unknown_product=F.col("no_product"),
+            zero_price_lines=F.col("price") == 0,
+            freight_above_price_lines=F.col("freight_value") > F.col("price"),
+        ),
+        _failing(
+            _distinct(t, "products"), "products", null_product_category=category.isNull(), empty_product_category=category == ""
+        ),
+        _failing(_distinct(t, "order_payments"), "order_payments"),
+        _failing(
+            # An update may be received several times; these rows differ but are one update.
+            updates.groupBy("update_id").agg(
+                (F.sum(F.col("copies") - 1) + 1).alias("copies"), F.max("no_order").alias("no_order")
+            ),
+            "order_status_updates",
+            update_unknown_order=F.col("no_order"),
+        ),
+    ]
+    return reduce(DataFrame.unionByName, reports)
 
 
 ORPHAN_LINE_QUARANTINE_SQL = """

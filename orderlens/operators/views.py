@@ -19,6 +19,30 @@ TS = "order_purchase_timestamp"
 PERSON = "customer_unique_id"
 
 
+def _totalled_orders(t: Tables) -> DataFrame:
+    """Delivered orders that have lines, with the totals of these."""
+    totals = t.items("price", "freight_value").groupBy("order_id").agg(
+        F.sum("price").alias("total_price"),
+        F.sum("freight_value").alias("total_freight"),
+    )
+    return t.orders("customer_id", TS, delivered_only=True).join(totals, "order_id")
+
+
+def record_months(t: Tables) -> DataFrame:
+    """The facts per customer record and month: the number of ``orders`` and their ``order_value``.
+
+    The purchase time is that of the month's first order.  Orders are added up before
+    they meet the customer records, each where it lies.  So a reseller's record joins as
+    a few rows, and no task ever holds all of its orders.
+    """
+    months = _totalled_orders(t).groupBy("customer_id", month_start(TS).alias("month")).agg(
+        F.min(TS).alias(TS),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("total_price") + F.col("total_freight")).alias("order_value"),
+    )
+    return months.drop("month").join(t.customers(PERSON), "customer_id")
+
+
 def order_facts(t: Tables, customer_columns: tuple[str, ...] = ()) -> DataFrame:
     """Delivered orders with exact decimal totals (internal form of the facts).
 
@@ -31,14 +55,8 @@ def order_facts(t: Tables, customer_columns: tuple[str, ...] = ()) -> DataFrame:
     customer records on ``customer_id``.  AQE broadcasts the customer side
     only when its measured size is under the threshold.
     """
-    orders = t.orders("customer_id", TS, delivered_only=True)
-    lines = t.items("price", "freight_value")
-    totals = lines.groupBy("order_id").agg(
-        F.sum("price").alias("total_price"),
-        F.sum("freight_value").alias("total_freight"),
-    )
     customers = t.customers(PERSON, *customer_columns)
-    joined = orders.join(totals, "order_id").join(customers, "customer_id")
+    joined = _totalled_orders(t).join(customers, "customer_id")
     return joined.select(
         PERSON,
         "customer_id",

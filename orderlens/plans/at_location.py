@@ -42,6 +42,10 @@ def _facts(spark: SparkSession, location: str, located: bool = False) -> DataFra
     return views.order_facts(t, LOCATED if located else ())
 
 
+def _record_months(spark: SparkSession, location: str) -> DataFrame:
+    return views.record_months(load_tables(spark, location))
+
+
 # Profiling
 def table_inventory(spark: SparkSession, location: str) -> DataFrame:
     return profiling.table_inventory(load_tables(spark, location))
@@ -103,19 +107,19 @@ def monthly_aov(spark: SparkSession, location: str) -> DataFrame:
 
 
 def first_vs_repeat_revenue(spark: SparkSession, location: str) -> DataFrame:
-    return revenue.first_vs_repeat_revenue(_facts(spark, location), key="customer_id")
+    return revenue.first_vs_repeat_revenue(_record_months(spark, location), key="customer_id")
 
 
 def first_vs_repeat_revenue_by_person(spark: SparkSession, location: str) -> DataFrame:
-    return revenue.first_vs_repeat_revenue(_facts(spark, location), key="customer_unique_id")
+    return revenue.first_vs_repeat_revenue(_record_months(spark, location), key="customer_unique_id")
 
 
 def top_customers(spark: SparkSession, location: str) -> DataFrame:
-    return revenue.top_customers(_facts(spark, location), n=10, key="customer_id")
+    return revenue.top_customers(_record_months(spark, location), n=10, key="customer_id")
 
 
 def top_customers_by_person(spark: SparkSession, location: str) -> DataFrame:
-    return revenue.top_customers(_facts(spark, location), n=10, key="customer_unique_id")
+    return revenue.top_customers(_record_months(spark, location), n=10, key="customer_unique_id")
 
 
 def top_quintile_share(spark: SparkSession, location: str) -> DataFrame:
@@ -136,19 +140,19 @@ def seller_revenue_concentration(spark: SparkSession, location: str) -> DataFram
 
 # Customer behaviour
 def orders_per_customer(spark: SparkSession, location: str) -> DataFrame:
-    return behaviour.orders_per_customer(_facts(spark, location), key="customer_id")
+    return behaviour.orders_per_customer(_record_months(spark, location), key="customer_id")
 
 
 def orders_per_person(spark: SparkSession, location: str) -> DataFrame:
-    return behaviour.orders_per_customer(_facts(spark, location), key="customer_unique_id")
+    return behaviour.orders_per_customer(_record_months(spark, location), key="customer_unique_id")
 
 
 def one_time_customers(spark: SparkSession, location: str) -> DataFrame:
-    return behaviour.one_time_customers(_facts(spark, location), key="customer_id")
+    return behaviour.one_time_customers(_record_months(spark, location), key="customer_id")
 
 
 def one_time_persons(spark: SparkSession, location: str) -> DataFrame:
-    return behaviour.one_time_customers(_facts(spark, location), key="customer_unique_id")
+    return behaviour.one_time_customers(_record_months(spark, location), key="customer_unique_id")
 
 
 def declining_customers(spark: SparkSession, location: str) -> DataFrame:
