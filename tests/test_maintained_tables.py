@@ -94,7 +94,10 @@ def test_refresh_in_any_order_of_arrival(spark, folder):
     job.process(2, customer_records=raw["customer_records"])
     changed = job.process(3, order_items=late)
     assert 0 < changed.count() < job.result().count()
+    job.process(3, order_items=late)
     assert_same_rows(job.result().toPandas(), at_location.order_revenue(spark, location).toPandas())
+    expected = duck(location).execute(views.CUSTOMER_BEHAVIOUR_SQL).df()
+    assert_same_rows(job.customer_behaviour().toPandas(), expected)
 
 
 def test_sources_are_kept_apart(spark):
