@@ -1,6 +1,6 @@
 """Approximate answers for very large inputs, with stated error bounds.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna quantile
+HyperLogLog sketches (``hll_sketch_agg``) and the Greenwald-Khanna quantile
 summary (``percentile_approx``) are mergeable sketches: each task builds a
 small sketch and only sketches move, so memory per group is bounded however
 many rows or copies a key has.
@@ -8,7 +8,7 @@ many rows or copies a key has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import month_label, month_start
@@ -16,25 +16,28 @@ from orderlens.operators.revenue import person_spend
 from orderlens.operators.views import PERSON, TS
 from orderlens.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketch: the promised 2% is
-# four standard deviations, so that every month of a long series keeps it.
-DISTINCT_RSD = 0.005
+# Binary logarithm of a distinct-count sketch's registers: a standard deviation of 0.4%,
+# a fifth of the promised 2%, so that every month of a long series keeps it.
+SKETCH_SIZE = 16
 # Accuracy of the quantile summary: rank error at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
 ORDER_VALUE_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
+def _distinct_people() -> Column:
+    """Aggregate: the estimated number of distinct people."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(PERSON, SKETCH_SIZE)).cast("long")
+
+
 def approx_unique_customers(t: Tables) -> DataFrame:
     """Estimated distinct people among all customer records."""
     c = t.raw("customer_records")
-    return c.agg(F.approx_count_distinct(PERSON, DISTINCT_RSD).cast("long").alias("unique_customers"))
+    return c.agg(_distinct_people().alias("unique_customers"))
 
 
 def approx_monthly_active_persons(facts: DataFrame) -> DataFrame:
     """Estimated distinct buyers per purchase month (the months are exact)."""
-    g = facts.groupBy(month_start(TS).alias("m")).agg(
-        F.approx_count_distinct(PERSON, DISTINCT_RSD).cast("long").alias("active_persons")
-    )
+    g = facts.groupBy(month_start(TS).alias("m")).agg(_distinct_people().alias("active_persons"))
     return g.select(month_label("m").alias("order_month"), "active_persons")
 
 
