@@ -69,7 +69,8 @@ def among_largest(df: DataFrame, value: str, key: str, n: Callable[[Column], Col
     """Whether a row is among the n with the largest ``value``, ties to the smaller ``key``, a unique whole number."""
     limit = nth_largest(df, value, n).select(F.struct("cut", "taken")).scalar()
     cut, taken = limit["cut"], limit["taken"]
-    equal = df.where(F.col(value) == cut).select((-F.col(key)).alias("key"))
+    # The keys are added up with the rows; a few large ones are more than a long holds.
+    equal = df.where(F.col(value) == cut).select((-F.col(key).cast("decimal(20,0)")).alias("key"))
     last_key = -nth_largest(equal, "key", lambda _: taken).select("cut").scalar()
     return (F.col(value) > cut) | ((F.col(value) == cut) & (F.col(key) <= last_key))
 

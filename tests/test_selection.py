@@ -30,6 +30,15 @@ def test_equals_sorting(spark, values):
     }
 
 
+def test_ties_between_the_largest_keys(spark):
+    """Keys near the end of the long range, whose sum is beyond it."""
+    keys = [2**63 - 1 - i for i in range(40)]
+    for sign in (1, -1):
+        table = spark.createDataFrame([(sign * key, Decimal(5)) for key in keys], "key long, value decimal(20,2)")
+        inside = table.where(among_largest(table, "value", "key", lambda _: F.lit(7))).collect()
+        assert sorted(r.key for r in inside) == sorted(sign * key for key in keys)[:7]
+
+
 def test_fewer_rows_than_asked_for(spark):
     table = spark.createDataFrame([(1, 2)], "key long, value long")
     assert nth_largest(table, "value", lambda total: total + 1).isEmpty()
