@@ -50,6 +50,21 @@ def test_scripted_runs_publish_tables(spark):
     assert props["as_of"].startswith("20")
 
 
+def test_churn_run_with_equal_spenders(spark):
+    """Made-up buyers with ids near the end of the long range who spent the same; all but the last have churned."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    orders = spark.range(20).selectExpr(
+        "id AS order_id", f"{2**63 - 1} - id AS customer_id", "'delivered' AS order_status",
+        "TIMESTAMP_NTZ '2021-01-01 00:00:00' + make_dt_interval(IF(id = 19, 200, 0)) AS order_purchase_timestamp",
+    )
+    orders.write.parquet(f"{folder}/shop_orders.parquet")
+    orders.selectExpr("customer_id", "customer_id AS customer_unique_id").write.parquet(f"{folder}/customer_records.parquet")
+    lines = orders.selectExpr("order_id", "1 AS order_item_id", "CAST(5 AS DECIMAL(18,2)) AS price", "CAST(1 AS DECIMAL(18,2)) AS freight_value")
+    lines.write.parquet(f"{folder}/order_items.parquet")
+    report = {r.result_name: r.row_count for r in churn_analysis_run(spark, folder, "equal_spenders_test").collect()}
+    assert len(report) == 6 and report["high_value_churned"] == 3
+
+
 def test_approximate_answers_within_bounds(spark):
     location = data_dir("sf0.01")
     exact = at_location.unique_customers(spark, location).first()[0]
