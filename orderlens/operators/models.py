@@ -48,7 +48,12 @@ def churn_risk_scores(facts: DataFrame, days: int = 90) -> DataFrame:
     the cutoff: features as of ``cutoff - days`` and, as label, whether the
     person ordered between that point and the cutoff.  It then scores every
     person's features as of the cutoff.
+
+    The facts are joined once and kept, and so are the rows to learn from, since
+    fitting passes over them many times.
     """
+    checkpoint_dir(facts.sparkSession)
+    facts = facts.select(PERSON, "order_id", TS, "order_value").checkpoint()
     cutoff = minus_days(as_of(facts), days)
     train_at = minus_days(cutoff, days)
     train = person_features(facts, train_at)
@@ -58,7 +63,7 @@ def churn_risk_scores(facts: DataFrame, days: int = 90) -> DataFrame:
     )
     train = train.join(came_back, PERSON, "left").withColumn(
         "label", F.when(F.col("returned").isNull(), F.lit(1.0)).otherwise(F.lit(0.0))
-    )
+    ).checkpoint()
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
