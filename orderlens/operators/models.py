@@ -24,15 +24,19 @@ from orderlens.session import checkpoint_dir
 FEATURES = ("log_recency", "log_frequency", "log_monetary", "log_tenure")
 
 
-def person_features(facts: DataFrame, cutoff: Column) -> DataFrame:
-    """Recency, frequency, spend and tenure of each person from orders up to ``cutoff``."""
-    past = facts.filter(F.col(TS) <= cutoff)
-    p = past.groupBy(PERSON).agg(
+def person_totals(facts: DataFrame, cutoff: Column | None = None) -> DataFrame:
+    """First and last purchase, number of orders and spend of each person, from orders up to ``cutoff`` if given."""
+    past = facts if cutoff is None else facts.filter(F.col(TS) <= cutoff)
+    return past.groupBy(PERSON).agg(
         F.max(TS).alias("last"), F.min(TS).alias("first"),
         F.count("order_id").alias("frequency"), F.sum("order_value").cast("double").alias("monetary"),
     )
+
+
+def features_at(totals: DataFrame, cutoff: Column) -> DataFrame:
+    """Recency, frequency, spend and tenure as of ``cutoff``, from each person's totals up to then."""
     day = cutoff.cast("date")
-    return p.select(
+    return totals.select(
         PERSON,
         F.log1p(F.datediff(day, F.col("last").cast("date"))).alias("log_recency"),
         F.log1p("frequency").alias("log_frequency"),
@@ -41,6 +45,11 @@ def person_features(facts: DataFrame, cutoff: Column) -> DataFrame:
     )
 
 
+def person_features(facts: DataFrame, cutoff: Column) -> DataFrame:
+    """Recency, frequency, spend and tenure of each person from orders up to ``cutoff``."""
+    return features_at(person_totals(facts, cutoff), cutoff)
+
+
 def churn_risk_scores(facts: DataFrame, days: int = 90) -> DataFrame:
     """Probability that each buyer places no order in the ``days`` after the cutoff.
 
@@ -134,8 +143,13 @@ def monthly_revenue_forecast(facts: DataFrame, horizon: int = 3) -> DataFrame:
 
 
 def customer_segments(facts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """K-means segments of buyers on standardised log recency, frequency and spend."""
-    feats = person_features(facts, as_of(facts))
+    """K-means segments of buyers on standardised log recency, frequency and spend.
+
+    The totals per person are kept, since clustering passes over them many times.
+    """
+    checkpoint_dir(facts.sparkSession)
+    people = person_totals(facts).checkpoint()
+    feats = features_at(people, as_of(people, "last"))
     cols = ["log_recency", "log_frequency", "log_monetary"]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),

@@ -23,3 +23,10 @@ def test_churn_risk(spark):
     watched, seen = counted(facts)
     models.churn_risk_scores(watched).collect()
     assert seen.value == facts.count()
+
+
+def test_segments(spark):
+    facts = views.order_facts(load_tables(spark, data_dir("sf0.001")))
+    watched, seen = counted(facts)
+    models.customer_segments(watched).collect()
+    assert seen.value == facts.count()
