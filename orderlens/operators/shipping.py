@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import minus_days
 from orderlens.operators.views import TS
+from orderlens.session import checkpoint_dir
 from orderlens.sources.tables import Tables
 
 SIDES = ("product_length_cm", "product_height_cm", "product_width_cm")
@@ -47,10 +48,12 @@ def expected_line_freight(t: Tables, days: int = 90) -> DataFrame:
     The estimate is linear in weight and volume, with a rate per kilogram for each
     state.  It learns from orders placed up to ``days`` days before the latest one, so
     the lines since then show how well it holds.  Missing measures count as average.
-    Without any earlier orders the estimate is 0.
+    Without any earlier orders the estimate is 0.  The joined lines are kept, since
+    fitting passes over them several times.
     """
-    lines = shipped_lines(t)
-    latest = t.orders(TS, delivered_only=True).join(t.items(), "order_id", "left_semi").agg(F.max(TS)).scalar()
+    checkpoint_dir(t.spark)
+    lines = shipped_lines(t).checkpoint()
+    latest = lines.agg(F.max(TS)).scalar()
     earlier = lines.where(F.col(TS) <= minus_days(latest, days))
     columns = ["order_id", "order_item_id", "freight_value"]
     if earlier.where("weight is not null and volume is not null").isEmpty():

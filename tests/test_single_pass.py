@@ -1,7 +1,7 @@
 """Learned analyses join the order tables once, however often fitting passes over the result."""
 
 from orderlens import load_tables
-from orderlens.operators import models, views
+from orderlens.operators import models, shipping, views
 
 from .conftest import data_dir
 
@@ -30,3 +30,10 @@ def test_segments(spark):
     watched, seen = counted(facts)
     models.customer_segments(watched).collect()
     assert seen.value == facts.count()
+
+
+def test_line_freight(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    watched, seen = counted(t.raw("order_items"))
+    shipping.expected_line_freight(t.with_tables(order_items=watched)).collect()
+    assert seen.value == t.raw("order_items").count()
