@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,7 +35,7 @@ from pyspark.sql.types import BooleanType
 
 from orderlens.llm.bytehash import BASE, SYMBOLS, PrefixHashes, byte_chunks, scramble
 from orderlens.llm.components import components
-from orderlens.llm.storage import broadcast_if_small, materialize
+from orderlens.llm.storage import broadcast_if_small, in_part, materialize, part_count
 
 ORDERS = 3
 # Tokens and words are counted in 2**BUCKET_BITS buckets each; a token is common if its bucket
@@ -252,6 +252,21 @@ def _most_shared(order: str) -> Column:
     return F.size(F.array_intersect(*ranks)) + F.least(*left)
 
 
+def _filtered(pairs: DataFrame, texts: DataFrame, similar: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """The materialized pairs (a, b) that ``similar`` keeps once they have the columns of ``texts`` for each side.
+
+    The pairs are taken in parts, and only the texts of a part's pairs are moved.
+    """
+    parts = part_count(pairs)
+    found = []
+    for part in range(parts):
+        some = pairs.where(in_part(part, parts, "a", "b"))
+        wanted = some.select(F.explode(F.array("a", "b")).alias("set_hash")).distinct()
+        needed = texts.join(F.broadcast(wanted), "set_hash", "left_semi")
+        found.append(materialize(similar(_sides(some, needed)).select("a", "b"), name))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) that may be similar by their prefixes in all orders and are so on their words."""
 
@@ -267,12 +282,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
         return pd.Series(out)
 
     orders = [f"order{order}" for order in range(1, ORDERS)]
-    open_pairs = _sides(pairs, texts.select("set_hash", "n", *orders))
-    for order in orders:
-        open_pairs = open_pairs.where(_most_shared(order) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
-    open_pairs = materialize(open_pairs.select("a", "b"), "jaccard-filtered")
-    checked = _sides(open_pairs, texts.select("set_hash", "text"))
-    return checked.where(F.pandas_udf(similar, BooleanType())("text_a", "text_b")).select("a", "b")
+
+    def may_be_similar(rows: DataFrame) -> DataFrame:
+        for order in orders:
+            rows = rows.where(_most_shared(order) * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
+        return rows
+
+    def is_similar(rows: DataFrame) -> DataFrame:
+        return rows.where(F.pandas_udf(similar, BooleanType())("text_a", "text_b"))
+
+    open_pairs = _filtered(pairs, texts.select("set_hash", "n", *orders), may_be_similar, "jaccard-filtered")
+    return _filtered(open_pairs, texts.select("set_hash", "text"), is_similar, "jaccard-links")
 
 
 def _pair(left: str, right: str) -> list[Column]:
@@ -307,7 +327,7 @@ def _linked_classes(members: DataFrame, weights: DataFrame, texts: DataFrame, si
         new = pairs.distinct()
         new = materialize(new.join(tried, ["a", "b"], "left_anti") if tried is not None else new, "jaccard-tried")
         tried = tried.unionByName(new) if tried is not None else new
-        found.append(materialize(_verified(new, texts, size, percent), "jaccard-links"))
+        found.append(_verified(new, texts, size, percent))
 
     def labelled(rows: DataFrame) -> DataFrame:
         if not found:
@@ -376,14 +396,17 @@ def link_documents(docs: DataFrame, size: int, threshold: float) -> DataFrame:
         .agg(F.min("text_hash").alias("text_hash")),
         "jaccard-wanted",
     )
-    texts = keyed.select("text_hash", "text").join(broadcast_if_small(wanted), "text_hash").dropDuplicates(["set_hash"])
     orders = ", ".join(f"order{order} array<long>" for order in range(1, ORDERS))
-    texts = materialize(
-        texts.select("set_hash", "text").mapInArrow(
+    parts = part_count(wanted)
+    written = []
+    for part in range(parts):
+        some = F.broadcast(wanted.where(in_part(part, parts, "text_hash")))
+        found = keyed.select("text_hash", "text").join(some, "text_hash").dropDuplicates(["set_hash"])
+        signed_texts = found.select("set_hash", "text").mapInArrow(
             _other_prefixes(size, percent, common), f"set_hash long, text string, n long, {orders}"
-        ),
-        "jaccard-texts",
-    )
+        )
+        written.append(materialize(signed_texts, "jaccard-texts"))
+    texts = functools.reduce(DataFrame.unionByName, written)
     found = _linked_classes(members, weights, texts, size, percent)
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_hash"))
     return signed.join(broadcast_if_small(found.withColumnRenamed("node", "set_hash")), "set_hash", "left").select(
@@ -427,9 +450,17 @@ def deduplicate(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataF
     )
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key()[0])
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    kept = rows.join(broadcast_if_small(dropped), same, "left_anti")
-    if repeated.limit(1).count():
-        several = broadcast_if_small(repeated)
-        once = kept.join(several, same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
-        kept = kept.join(several, same, "left_anti").unionByName(once)
-    return kept.select("row.*")
+    some_repeated = repeated.limit(1).count()
+    parts = part_count(dropped, repeated)
+
+    def kept(part: int) -> DataFrame:
+        gone, several = (F.broadcast(t.where(in_part(part, parts, "id", "hash"))) for t in (dropped, repeated))
+        left = rows.where(in_part(part, parts, "doc_id", "text_hash")).join(gone, same, "left_anti")
+        if some_repeated:
+            once = left.join(several, same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
+            left = left.join(several, same, "left_anti").unionByName(once)
+        return left.select("row.*")
+
+    if parts == 1:
+        return kept(0)
+    return functools.reduce(DataFrame.unionByName, [materialize(kept(part), "jaccard-kept") for part in range(parts)])

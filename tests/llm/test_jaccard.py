@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from orderlens.llm import jaccard
+from orderlens.llm import jaccard, storage
 
 
 def made_up_texts():
@@ -62,3 +62,14 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.similarity_report(docs).collect() == []
     assert jaccard.deduplicate(docs).collect() == []
+
+
+def test_texts_stay_in_place_when_many_rows_are_dropped(spark, monkeypatch):
+    """Made-up texts with near copies, exact copies and repeated rows, looked up 30 rows at a time."""
+    rows = [(i, " ".join(f"w{i % 40}x{j}" for j in range(60)) + (" end" if i % 3 else "")) for i in range(120)]
+    docs = spark.createDataFrame([*rows, *rows[:15], (None, "no id"), (7, None)], "doc_id long, text string")
+    monkeypatch.setattr(storage, "BROADCAST_ROWS", 30, raising=False)
+    monkeypatch.setattr(storage.broadcast_if_small, "__defaults__", (30,))
+    kept = jaccard.deduplicate(docs)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(kept.collect(), key=str) == sorted([*rows[:40], (None, "no id"), (7, None)], key=str)
