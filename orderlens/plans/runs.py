revenue_diagnosis_run: compute the order facts once and keep them

Symptom: Each result of the run that starts from the order facts read, deduplicated and joined customers, orders and lines again.
Evidence: On 1.03 million order lines the run read 17.7 million rows and shuffled 845 MB; the lines were joined to orders and customers for every result.
Fix: The facts are computed once, narrowed to the five columns the results use, and kept on the executors' disks until the run ends. They stay partitioned by customer record, so totals per record need no shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1411 -> 740 s, shuffle 8.51 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.90 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 5214 -> 2213 s, shuffle 51.19 -> 14.79 GB, spill 0.00 -> 0.00 GB, read 20.01 -> 17.37 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 1261 -> 854 s, shuffle 8.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.90 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -9,10 +9,15 @@ the analyses' standard values.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import behaviour, churn, freight, profiling, revenue, views
+from orderlens.operators.views import PERSON, TS
 from orderlens.plans.store import DEFAULT_DATABASE, publish, read_published, run_report
 from orderlens.sources.tables import Tables, load_tables
 
@@ -35,6 +40,20 @@ def located(t: Tables, facts: DataFrame) -> DataFrame:
     return facts.join(where, "customer_id")
 
 
+@contextmanager
+def kept(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` once for all results of a run.
+
+    The rows stay on the executors' disks, partitioned as they were computed, until
+    the run ends.  What an executor loses is computed again.
+    """
+    df = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def data_understanding_run(spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Profile the raw tables and publish the order revenue, behaviour and monthly views."""
     t = load_tables(spark, location)
@@ -68,17 +87,18 @@ def revenue_diagnosis_run(
 ) -> DataFrame:
     """Growth, order value, first vs repeat, top customers, concentration, location, Pareto."""
     t = load_tables(spark, location)
-    facts = views.order_facts(t)
-    results = {
-        "revenue_growth": revenue.revenue_growth(facts),
-        "monthly_aov": revenue.monthly_aov(facts),
-        "first_vs_repeat_revenue": revenue.first_vs_repeat_revenue(facts, key="customer_id"),
-        "top_customers": revenue.top_customers(facts, n=top_n, key="customer_id"),
-        "top_quintile_share": revenue.top_quintile_share(facts, buckets=buckets),
-        "revenue_by_location": revenue.revenue_by_location(located(t, facts)),
-        "pareto_categories": revenue.pareto_categories(t, share=pareto_share),
-    }
-    return run_report(spark, [(name, publish(df, name, database)) for name, df in results.items()])
+    columns = (PERSON, "customer_id", "order_id", TS, "order_value")
+    with kept(views.order_facts(t).select(*columns)) as facts:
+        results = {
+            "revenue_growth": revenue.revenue_growth(facts),
+            "monthly_aov": revenue.monthly_aov(facts),
+            "first_vs_repeat_revenue": revenue.first_vs_repeat_revenue(facts, key="customer_id"),
+            "top_customers": revenue.top_customers(facts, n=top_n, key="customer_id"),
+            "top_quintile_share": revenue.top_quintile_share(facts, buckets=buckets),
+            "revenue_by_location": revenue.revenue_by_location(located(t, facts)),
+            "pareto_categories": revenue.pareto_categories(t, share=pareto_share),
+        }
+        return run_report(spark, [(name, publish(df, name, database)) for name, df in results.items()])
 
 
 def customer_behaviour_run(spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> DataFrame:
