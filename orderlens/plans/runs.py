churn_analysis_run: compute the order facts once and keep them

Symptom: Every churn and retention result, and the as-of time before them, read, deduplicated and joined customers, orders and lines again.
Evidence: On 1.03 million order lines the run read 21.1 million rows and shuffled 926 MB, most of it in the same joins repeated for each result.
Fix: The facts are computed once, narrowed to the four columns the results use, and kept on the executors' disks until the run ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1366 -> 903 s, shuffle 9.33 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.02 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5438 -> 2456 s, shuffle 55.97 -> 19.10 GB, spill 0.00 -> 0.00 GB, read 22.40 -> 18.08 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1293 -> 892 s, shuffle 9.33 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.02 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -129,18 +129,18 @@ def churn_analysis_run(
     as the ``as_of`` table property.
     """
     t = load_tables(spark, location)
-    facts = views.order_facts(t)
-    as_of_value = facts.agg(F.max(views.TS)).first()[0]
-    props = {"as_of": str(as_of_value), "churn_days": str(days)}
-    results = {
-        "churn_status": churn.churn_status(facts, days),
-        "monthly_churn_count": churn.monthly_churn_count(facts, days),
-        "monthly_churn_rate": churn.monthly_churn_rate(facts, days),
-        "churn_revenue_lost": churn.churn_revenue_lost(facts, days, horizon),
-        "high_value_churned": churn.high_value_churned(facts, days, buckets),
-        "monthly_retention": churn.monthly_retention(facts),
-    }
-    return run_report(spark, [(n, publish(df, n, database, properties=props)) for n, df in results.items()])
+    with kept(views.order_facts(t).select(PERSON, "order_id", TS, "order_value")) as facts:
+        as_of_value = facts.agg(F.max(TS)).first()[0]
+        props = {"as_of": str(as_of_value), "churn_days": str(days)}
+        results = {
+            "churn_status": churn.churn_status(facts, days),
+            "monthly_churn_count": churn.monthly_churn_count(facts, days),
+            "monthly_churn_rate": churn.monthly_churn_rate(facts, days),
+            "churn_revenue_lost": churn.churn_revenue_lost(facts, days, horizon),
+            "high_value_churned": churn.high_value_churned(facts, days, buckets),
+            "monthly_retention": churn.monthly_retention(facts),
+        }
+        return run_report(spark, [(n, publish(df, n, database, properties=props)) for n, df in results.items()])
 
 
 def cost_leakage_run(spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> DataFrame:
